@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomlens.operators import audience, badges, gifts, period, room
+from roomlens.operators import audience, badges, gifts, period, room, text
 from roomlens.sources import roominfo
 from roomlens.sources import tables as t
 
@@ -187,3 +187,53 @@ def heavy_chatters(spark: SparkSession, root: str) -> DataFrame:
 
 def top_chatter_messages(spark: SparkSession, root: str) -> DataFrame:
     return period.top_chatter_messages(_chat(spark, root, "room_id", "day", "seq", "uid", "nickname", "text"))
+
+
+# text
+
+def _segmented(spark: SparkSession, root: str) -> DataFrame:
+    return text.segment_messages(_chat(spark, root, "room_id", "day", "seq", "text"), t.lexicon(spark, root))
+
+
+def tag_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return text.tag_tokens(_chat(spark, root, "room_id", "day", "seq", "text"), t.lexicon(spark, root))
+
+
+def content_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return text.content_tokens(tag_tokens(spark, root))
+
+
+def hot_words(spark: SparkSession, root: str) -> DataFrame:
+    return text.hot_words(tag_tokens(spark, root))
+
+
+def word_weights(spark: SparkSession, root: str) -> DataFrame:
+    return text.word_weights(text.hot_words(tag_tokens(spark, root)))
+
+
+def word_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return text.word_cooccurrence(_segmented(spark, root))
+
+
+def textrank_keywords(spark: SparkSession, root: str) -> DataFrame:
+    return text.textrank_keywords(text.word_cooccurrence(_segmented(spark, root)))
+
+
+def tfidf_keywords(spark: SparkSession, root: str) -> DataFrame:
+    return text.tfidf_keywords(tag_tokens(spark, root))
+
+
+def search_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return text.search_tokens(tag_tokens(spark, root), t.lexicon(spark, root))
+
+
+def chat_transcript(spark: SparkSession, root: str) -> DataFrame:
+    return text.chat_transcript(_chat(spark, root, "room_id", "day", "seq", "text"))
+
+
+def top_chatter_terms(spark: SparkSession, root: str) -> DataFrame:
+    return text.top_chatter_terms(top_chatter_messages(spark, root))
+
+
+def top_chatter_phrases(spark: SparkSession, root: str) -> DataFrame:
+    return text.top_chatter_phrases(top_chatter_messages(spark, root))
