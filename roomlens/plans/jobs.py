@@ -8,9 +8,11 @@ caller decides whether to collect, write or stream it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomlens.operators import audience, badges, gifts, period, room, text
-from roomlens.sources import roominfo
+from roomlens.session import new_run_dir
+from roomlens.sources import feed, logs, roominfo
 from roomlens.sources import tables as t
 
 _CHAT_COLS = ("room_id", "day", "seq", "uid", "nickname", "level", "text", "badge", "badge_level")
@@ -237,3 +239,60 @@ def top_chatter_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def top_chatter_phrases(spark: SparkSession, root: str) -> DataFrame:
     return text.top_chatter_phrases(top_chatter_messages(spark, root))
+
+
+# legacy logs
+
+def read_chat_log(spark: SparkSession, root: str) -> DataFrame:
+    return logs.read_chat_log(t.log_lines(spark, root))
+
+
+def read_gift_log(spark: SparkSession, root: str) -> DataFrame:
+    return logs.read_gift_log(t.log_lines(spark, root))
+
+
+def read_room_log(spark: SparkSession, root: str) -> DataFrame:
+    return logs.read_room_log(t.log_lines(spark, root))
+
+
+def read_broadcast_summaries(spark: SparkSession, root: str) -> DataFrame:
+    return logs.read_broadcast_summaries(t.log_lines(spark, root))
+
+
+def scan_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Chat log lines of all rooms from 2024-03-10 to 2024-03-20, selected by file name."""
+    return logs.scan_logs(t.log_lines(spark, root), "chat", (), "2024-03-10", "2024-03-20")
+
+
+def import_legacy_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Write the import tables under a fresh folder of the shared scratch area; return the chat table."""
+    out = new_run_dir(spark, "legacy-import")
+    paths = logs.import_legacy_logs(t.log_lines(spark, root), out)
+    return logs.read_imported_chat(spark, paths["chat"])
+
+
+def union_chat_logs(spark: SparkSession, root: str) -> DataFrame:
+    landed = t.chat(spark, root).withColumn("source", F.lit("landed"))
+    legacy = logs.legacy_chat(t.log_lines(spark, root)).withColumn("source", F.lit("legacy"))
+    cols = ["source", "room_id", "day", "seq", "file_name", "line_no", "uid", "nickname", "level", "text",
+            "badge", "badge_level", "color", "is_noble"]
+    return landed.drop("ts").unionByName(legacy, allowMissingColumns=True).select(*cols)
+
+
+# raw feed
+
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_records(t.feed_chunks(spark, root))
+
+
+def extract_chat(spark: SparkSession, root: str) -> DataFrame:
+    return feed.extract_chat(_records(spark, root))
+
+
+def extract_gifts(spark: SparkSession, root: str) -> DataFrame:
+    return feed.extract_gifts(_records(spark, root))
+
+
+def rejected_records(spark: SparkSession, root: str) -> DataFrame:
+    return logs.rejected_log_lines(t.log_lines(spark, root)).unionByName(
+        feed.rejected_feed_records(_records(spark, root)))
