@@ -15,15 +15,18 @@ from roomlens.sources.roominfo import tracked_catalog
 TRACKED_FIRST_N = 4
 
 
-def tracked_gifts(gift_events: DataFrame, catalog: DataFrame, first_n: int = TRACKED_FIRST_N) -> DataFrame:
+TRACKED_COLUMNS = ("room_id", "day", "seq", "nickname", "gift_id", "gift_name")
+
+
+def tracked_gifts(gift_events: DataFrame, catalog: DataFrame, first_n: int = TRACKED_FIRST_N,
+                  columns: tuple[str, ...] = TRACKED_COLUMNS) -> DataFrame:
     """Gift events whose id is among the room's first ``first_n`` catalogue entries, named.
 
     The tracked table holds at most ``first_n`` rows per room; adaptive
     execution broadcasts it at runtime when it is small.
     """
     tracked = tracked_catalog(catalog, first_n).select("room_id", "gift_id", "gift_name")
-    return gift_events.join(tracked, ["room_id", "gift_id"]).select(
-        "room_id", "day", "seq", "nickname", "gift_id", "gift_name")
+    return gift_events.join(tracked, ["room_id", "gift_id"]).select(*columns)
 
 
 def gift_counts(gifts: DataFrame, keys: Sequence[str] = DAY_KEYS) -> DataFrame:

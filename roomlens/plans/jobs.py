@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomlens.operators import audience, badges, gifts, period, room, text
+from roomlens.operators import audience, badges, clustering, gifts, period, room, text
+from roomlens.plans import legacy, reports
 from roomlens.session import new_run_dir
-from roomlens.sources import feed, logs, roominfo
+from roomlens.sources import feed, logs, roominfo, writers
 from roomlens.sources import tables as t
 
 _CHAT_COLS = ("room_id", "day", "seq", "uid", "nickname", "level", "text", "badge", "badge_level")
@@ -296,3 +297,168 @@ def extract_gifts(spark: SparkSession, root: str) -> DataFrame:
 def rejected_records(spark: SparkSession, root: str) -> DataFrame:
     return logs.rejected_log_lines(t.log_lines(spark, root)).unionByName(
         feed.rejected_feed_records(_records(spark, root)))
+
+
+# reports
+
+def _chat_all(spark: SparkSession, root: str) -> DataFrame:
+    return _chat(spark, root)
+
+
+def daily_report(spark: SparkSession, root: str) -> DataFrame:
+    """Compute the report, write it per room and day, and return the written table."""
+    report = reports.daily_report(_chat_all(spark, root), tracked_gifts_of(spark, root), _samples(spark, root),
+                                  t.lexicon(spark, root))
+    out = new_run_dir(spark, "daily-report")
+    reports.write_daily_report(report, out)
+    return reports.read_daily_report(spark, out)
+
+
+def _summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.broadcast_summary(_chat(spark, root, "room_id", "day", "uid"), tracked_gifts_of(spark, root),
+                                     _samples(spark, root), t.gift_prices(spark, root))
+
+
+def broadcast_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Compute the summaries, write them as pipe-separated log lines per room, and return them."""
+    summary = _summary(spark, root).checkpoint()
+    reports.write_summary_lines(summary, new_run_dir(spark, "broadcast-summary"))
+    return summary
+
+
+def period_report(spark: SparkSession, root: str) -> DataFrame:
+    report = reports.period_report(_chat(spark, root, "room_id", "day", "uid", "nickname"),
+                                   tracked_gifts_of(spark, root), _samples(spark, root), t.gift_prices(spark, root))
+    out = new_run_dir(spark, "period-report")
+    report.write.mode("overwrite").partitionBy("room_id", "month").parquet(out)
+    return spark.read.parquet(out).select(
+        F.col("room_id").cast("bigint"), F.col("month").cast("date"), "messages", "chatters", "follower_growth",
+        "peak_heat", "median_heat", "revenue", "top_chatters")
+
+
+def room_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return reports.room_snapshot(t.room_pages(spark, root), t.room_info(spark, root), catalog_of(spark, root))
+
+
+# exports
+
+def write_chat_log(spark: SparkSession, root: str) -> DataFrame:
+    lines = writers.chat_log_lines(_chat(spark, root))
+    writers.write_lines(lines, new_run_dir(spark, "chat-log"))
+    return lines
+
+
+def write_gift_log(spark: SparkSession, root: str) -> DataFrame:
+    lines = writers.gift_log_lines(tracked_gifts_of(spark, root))
+    writers.write_lines(lines, new_run_dir(spark, "gift-log"))
+    return lines
+
+
+def write_room_log(spark: SparkSession, root: str) -> DataFrame:
+    lines = writers.room_log_lines(_samples(spark, root))
+    writers.write_lines(lines, new_run_dir(spark, "room-log"))
+    return lines
+
+
+def write_report(spark: SparkSession, root: str) -> DataFrame:
+    report = reports.daily_report(_chat_all(spark, root), tracked_gifts_of(spark, root), _samples(spark, root),
+                                  t.lexicon(spark, root)).checkpoint()
+    lines = writers.report_lines(report)
+    writers.write_report_lines(lines, new_run_dir(spark, "report-lines"))
+    return lines
+
+
+# legacy runs
+
+def _legacy_inputs(spark: SparkSession, root: str):
+    lines = t.log_lines(spark, root)
+    chat = (logs.legacy_chat(lines).filter(F.col("day").isNotNull())
+            .withColumn("seq", F.col("line_no")))
+    gifts_ = logs.read_gift_log(lines).withColumn("seq", F.col("line_no"))
+    samples = logs.read_room_log(lines)
+    return chat, gifts_, samples
+
+
+def legacy_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report from one room-day's chat, gift and room log files; report lines are written too."""
+    chat, gifts_, samples = _legacy_inputs(spark, root)
+    report = reports.daily_report(chat, gifts_, samples, t.lexicon(spark, root)).checkpoint()
+    writers.write_report_lines(writers.report_lines(report), new_run_dir(spark, "legacy-report"))
+    return report
+
+
+def legacy_period_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return legacy.period_leaderboard(logs.legacy_chat(t.log_lines(spark, root)))
+
+
+# clustering
+
+def _features(spark: SparkSession, root: str) -> DataFrame:
+    rates = clustering.per_minute_rates(_summary(spark, root))
+    return clustering.scaled_features(rates).checkpoint()
+
+
+def per_minute_rates(spark: SparkSession, root: str) -> DataFrame:
+    return clustering.per_minute_rates(_summary(spark, root))
+
+
+def scaled_features(spark: SparkSession, root: str) -> DataFrame:
+    return _features(spark, root)
+
+
+def assign_clusters(spark: SparkSession, root: str) -> DataFrame:
+    f = _features(spark, root)
+    return clustering.assign_clusters(f, clustering.standin_centers(f)).select(
+        "room_id", "day", "label", "cluster", "distance")
+
+
+def clustering_cost(spark: SparkSession, root: str) -> DataFrame:
+    f = _features(spark, root)
+    return clustering.clustering_cost(clustering.assign_clusters(f, clustering.standin_centers(f)))
+
+
+def feature_pairs(spark: SparkSession, root: str) -> DataFrame:
+    f = _features(spark, root)
+    c = clustering.standin_centers(f)
+    return clustering.feature_pairs(clustering.assign_clusters(f, c), c)
+
+
+def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return clustering.cluster_profiles(clustering.standin_centers(_features(spark, root)))
+
+
+def pca_projection(spark: SparkSession, root: str) -> DataFrame:
+    return clustering.pca_projection(_features(spark, root))
+
+
+def _room_fits(spark: SparkSession, root: str) -> DataFrame:
+    """Fit k-means per room, save the fit (centres and assignments) per room, and reload it."""
+    fit = clustering.fit_kmeans(_features(spark, root), ["room_id"], ["day", "label"])
+    path = new_run_dir(spark, "kmeans-rooms")
+    legacy.save_fit(fit, path, ["room_id"])
+    return legacy.load_fit(spark, path)
+
+
+def cluster_broadcasts(spark: SparkSession, root: str) -> DataFrame:
+    fit = _room_fits(spark, root)
+    return (fit.filter(F.col("kind") == "centre").groupBy("room_id")
+            .agg(F.count(F.lit(1)).cast("int").alias("clusters"), F.first("cost").alias("cost"),
+                 F.first("iterations").alias("iterations")))
+
+
+def cluster_centers(spark: SparkSession, root: str) -> DataFrame:
+    fit = _room_fits(spark, root)
+    return fit.filter(F.col("kind") == "centre").select("room_id", "cluster", *clustering.FEATURES, "size")
+
+
+def broadcast_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster each room's broadcasts; write the assignments per room and month."""
+    fit = _room_fits(spark, root)
+    points = fit.filter(F.col("kind") == "point").select("room_id", "day", "label", *clustering.FEATURES, "cluster")
+    out = new_run_dir(spark, "broadcast-clusters")
+    points.withColumn("month", F.trunc("day", "month")).write.partitionBy("room_id", "month").parquet(out)
+    return points
+
+
+def summary_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return legacy.summary_clusters(t.log_lines(spark, root), new_run_dir(spark, "kmeans-summaries"))

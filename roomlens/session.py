@@ -53,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
     if not path:
+        if spark.sparkContext.master.startswith("local"):
+            return ensure_checkpoint_dir(spark)
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
 
@@ -65,14 +67,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Use the session's checkpoint folder; make one in /tmp only when it is unset.
 
-    Meant for tests and single-machine runs: on a cluster the setting is
-    always given and this function only reads it.
+    Meant for tests and single-machine (``local[...]``) runs, where /tmp is
+    the whole cluster's disk; on a cluster the setting is always given and
+    this function only reads it.
     """
-    try:
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if spark.conf.get("spark.checkpoint.dir", None) or jdir.isDefined():
         return shared_dir(spark)
-    except RuntimeError:
-        import tempfile
+    import tempfile
 
-        path = tempfile.mkdtemp(prefix="roomlens-ckpt-", dir="/tmp")
-        spark.sparkContext.setCheckpointDir(path)
-        return shared_dir(spark)
+    path = tempfile.mkdtemp(prefix="roomlens-ckpt-", dir="/tmp")
+    spark.sparkContext.setCheckpointDir(path)
+    return shared_dir(spark)

@@ -71,11 +71,13 @@ def _prev_nul_chunk(chunks: DataFrame) -> DataFrame:
 
 
 def feed_records(chunks: DataFrame) -> DataFrame:
-    """Every record of the feed: room_id, chunk_id, rec_no, record (ISO-8859-1 text), complete, term_ts.
+    """Every record of the feed: room_id, chunk_id, rec_no, record (ISO-8859-1 text), complete,
+    term_ts, term_chunk, type.
 
     ``chunk_id`` is the chunk holding the record's first byte, ``rec_no`` its
-    order among records starting there, ``term_ts`` the receive time of the
-    chunk holding its terminating NUL (null when the stream ends first).
+    order among records starting there; ``term_chunk`` and ``term_ts`` are the
+    chunk holding its terminating NUL and that chunk's receive time (null
+    when the stream ends first).
     """
     s = chunks.select("room_id", "chunk_id", "recv_ts", F.split(_bytes_text(F.col("payload")), NUL, -1).alias("parts"))
     s = s.withColumn("m", F.size("parts") - 1)
@@ -93,7 +95,7 @@ def feed_records(chunks: DataFrame) -> DataFrame:
     single = pieces.filter(inner).select(
         "room_id", F.col("piece").alias("seg"),
         F.array(F.struct(F.col("chunk_id"), F.lit(0).alias("seg_off"), F.col("off").alias("chunk_off"))).alias("map"),
-        F.lit(True).alias("complete"), F.col("recv_ts").alias("term_ts"))
+        F.lit(True).alias("complete"), F.col("recv_ts").alias("term_ts"), F.col("chunk_id").alias("term_chunk"))
 
     # Pieces of segments that cross chunk boundaries, keyed by the chunk that opened them.
     key = F.when((F.col("m") > 0) & (F.col("k") == F.col("m")), F.col("chunk_id")).otherwise(F.col("prev_nul"))
@@ -112,19 +114,20 @@ def feed_records(chunks: DataFrame) -> DataFrame:
                    lambda p, so: F.struct(p["chunk_id"].alias("chunk_id"), so.alias("seg_off"),
                                           p["off"].alias("chunk_off"))).alias("map"),
         F.exists("pcs", lambda p: p["term"]).alias("complete"),
-        F.element_at(F.filter("pcs", lambda p: p["term"]), 1)["recv_ts"].alias("term_ts"))
+        F.try_element_at(F.filter("pcs", lambda p: p["term"]), F.lit(1))["recv_ts"].alias("term_ts"),
+        F.try_element_at(F.filter("pcs", lambda p: p["term"]), F.lit(1))["chunk_id"].alias("term_chunk"))
 
     segs = single.unionByName(cross)
     at = F.instr("seg", RECORD_START) - 1
     recs = segs.withColumn("at", at).filter(F.col("at") >= 0)
-    start = F.element_at(F.filter("map", lambda m: m["seg_off"] <= F.col("at")), -1)
+    start = F.try_element_at(F.filter("map", lambda m: m["seg_off"] <= F.col("at")), F.lit(-1))
     recs = recs.select(
         "room_id", start["chunk_id"].alias("chunk_id"),
         (start["chunk_off"] + F.col("at") - start["seg_off"]).alias("byte_off"),
-        F.expr("substring(seg, at + 1)").alias("record"), "complete", "term_ts")
+        F.expr("substring(seg, at + 1)").alias("record"), "complete", "term_ts", "term_chunk")
     w = Window.partitionBy("room_id", "chunk_id").orderBy("byte_off")
     return recs.withColumn("rec_no", (F.row_number().over(w) - 1).cast("int")).select(
-        "room_id", "chunk_id", "rec_no", "record", "complete", "term_ts",
+        "room_id", "chunk_id", "rec_no", "record", "complete", "term_ts", "term_chunk",
         F.regexp_extract("record", r"^type@=([^/]*)", 1).alias("type"))
 
 
@@ -190,3 +193,11 @@ def rejected_feed_records(records: DataFrame) -> DataFrame:
     return (records.filter(is_chat | is_gift).withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select(F.lit("feed").alias("source"), F.col("chunk_id").cast("string").alias("ref"),
                     F.col("rec_no").cast("bigint").alias("pos"), "reason"))
+
+
+def open_tail_chunks(chunks: DataFrame) -> DataFrame:
+    """Per room, the chunks from the last one holding a NUL onwards: all that an open record can span."""
+    has_nul = F.instr(_bytes_text(F.col("payload")), NUL) > 0
+    last = (chunks.filter(has_nul).groupBy("room_id").agg(F.max("chunk_id").alias("_last")))
+    return (chunks.join(last, "room_id", "left")
+            .filter(F.col("_last").isNull() | (F.col("chunk_id") >= F.col("_last"))).drop("_last"))
