@@ -154,30 +154,39 @@ def word_cooccurrence(segmented: DataFrame, span: int = 5, tags: Sequence[str] =
 
 
 def textrank_scores(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
-                    keys: Sequence[str] = DAY_KEYS, checkpoint_every: int = 5) -> DataFrame:
+                    keys: Sequence[str] = DAY_KEYS, checkpoint_every: int = 3) -> DataFrame:
     """TextRank over undirected weighted edges, all groups at once.
 
     score(v) = (1 - d) + d * sum_u w(u,v) / out(u) * score(u), from 1, with
-    synchronous updates. The directed edge list is hash-partitioned by group
-    once and reused, so each iteration's join and sum stay within those
-    partitions; lineage is cut with a reliable checkpoint.
+    synchronous updates. The normalised edge list is hash-partitioned by
+    (group, u) and cached; scores are aggregated into the same partitioning,
+    so each iteration shuffles only the contributions (one message per edge)
+    and never the graph. Vertex scores are checkpointed to the shared folder
+    every few iterations and at the end, which keeps plans short, before the
+    cache is released.
     """
     keys = list(keys)
+    # The edge list is read three times below; materialise it once.
+    edges = edges.checkpoint()
     both = edges.select(*keys, F.col("src").alias("u"), F.col("dst").alias("v"), "weight").unionByName(
         edges.select(*keys, F.col("dst").alias("u"), F.col("src").alias("v"), "weight"))
     out = both.groupBy(*keys, "u").agg(F.sum("weight").alias("out"))
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     norm = (both.join(out, [*keys, "u"])
             .select(*keys, "u", "v", (F.col("weight") / F.col("out")).alias("p"))
-            .repartition(*[F.col(k) for k in keys]).cache())
-    scores = norm.select(*keys, F.col("u").alias("word")).distinct().withColumn("score", F.lit(1.0))
-    for it in range(iterations):
-        contrib = norm.join(scores.withColumnRenamed("word", "u"), [*keys, "u"]).select(
-            *keys, F.col("v").alias("word"), (F.col("p") * F.col("score")).alias("c"))
-        scores = contrib.groupBy(*keys, "word").agg(
-            (F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("score"))
-        if checkpoint_every and (it + 1) % checkpoint_every == 0 and it + 1 < iterations:
+            .repartition(parts, *keys, "u").cache())
+    scores = norm.select(*keys, "u", F.lit(1.0).alias("score")).dropDuplicates([*keys, "u"])
+    for it in range(1, iterations + 1):
+        contrib = norm.join(scores, [*keys, "u"]).select(*keys, F.col("v").alias("u"),
+                                                          (F.col("p") * F.col("score")).alias("c"))
+        scores = (contrib.repartition(parts, *keys, "u").groupBy(*keys, "u")
+                  .agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("score")))
+        if checkpoint_every and it % checkpoint_every == 0 and it < iterations:
+            # Vertex scores only (small next to the graph); keeps plans short.
             scores = scores.checkpoint()
-    return scores
+    result = scores.withColumnRenamed("u", "word").checkpoint()
+    norm.unpersist()
+    return result
 
 
 def textrank_keywords(edges: DataFrame, n: int = 20, iterations: int = 10,

@@ -60,7 +60,8 @@ def daily_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, lexico
     lead = badges.leading_badge(chat, keys).select(*keys, F.col("badge").alias("leading_badge"),
                                                     F.col("wearers").alias("leading_badge_wearers"))
     mean_badge = badges.mean_badge_level(chat, keys)
-    seg = text.segment_messages(chat.select("room_id", "day", "seq", "text"), lexicon)
+    # Segment once and checkpoint: hot words and the keyword graph both read it.
+    seg = text.segment_messages(chat.select("room_id", "day", "seq", "text"), lexicon).checkpoint()
     tokens = (seg.select(*text.MSG_KEYS, "copies", F.posexplode("tokens").alias("pos", "t"))
               .select(*keys, F.col("t.word").alias("word"), F.col("t.tag").alias("tag"),
                       F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_c")))
