@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,61 +37,72 @@ STOP_WORDS = ("了", "的", "吧", "吗", "个", "人", "部", "1", "2", "3", "4
 KEYWORD_TAGS = ("ns", "n", "v", "nv")
 UNKNOWN_TAG = "unk"
 
-MSG_KEYS = ("room_id", "day", "seq", "text")
+MSG_KEYS = ("room_id", "day", "seq")
 
 
-def _lexicon_dim(lexicon: DataFrame) -> tuple[DataFrame, int]:
-    lex = broadcast_if_small(lexicon.select("word", "tag"))
-    longest = lexicon.agg(F.max(F.length("word"))).first()[0] or 1
-    return lex, int(longest)
+TOKENS_TYPE = "array<struct<word:string,tag:string>>"
+
+# Lexicons above this many entries are refused rather than shipped to every
+# task; a segmentation dictionary is a few hundred thousand words at most.
+LEXICON_MAX_ROWS = 5_000_000
+
+
+def lexicon_broadcast(lexicon: DataFrame, max_rows: int = LEXICON_MAX_ROWS):
+    """Ship the (word, tag) lexicon to executors once, after checking its size."""
+    spark = lexicon.sparkSession
+    n = lexicon.limit(max_rows + 1).count()
+    if n > max_rows:
+        raise ValueError(f"lexicon has more than {max_rows} entries")
+    words = {r["word"]: r["tag"] for r in lexicon.select("word", "tag").toLocalIterator()}
+    return spark.sparkContext.broadcast(words)
+
+
+def _segmenter(lex_bc):
+    """Vectorised UDF: (runs, is_han) arrays to (word, tag) tokens, greedy longest match."""
+
+    @F.pandas_udf(TOKENS_TYPE)
+    def segment(runs: pd.Series, han: pd.Series) -> pd.Series:
+        lex = lex_bc.value
+        longest = max((len(w) for w in lex), default=1)
+        out = []
+        for rs, hs in zip(runs, han):
+            toks = []
+            for run, is_han in zip(rs, hs):
+                if not is_han:
+                    toks.append((run, lex.get(run, UNKNOWN_TAG)))
+                    continue
+                i, n = 0, len(run)
+                while i < n:
+                    for ln in range(min(longest, n - i), 0, -1):
+                        word = run[i:i + ln]
+                        if ln == 1 or word in lex:
+                            toks.append((word, lex.get(word, UNKNOWN_TAG)))
+                            i += ln
+                            break
+            out.append([{"word": w, "tag": t} for w, t in toks])
+        return pd.Series(out)
+
+    return segment
 
 
 def segment_messages(chat: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per distinct message: ``copies`` and ``tokens`` (array of word, tag).
 
     ``chat`` needs room_id, day, seq and text. Rows equal in all four are
-    segmented once and carry their repeat count in ``copies``.
+    segmented once and carry their repeat count in ``copies``. Messages are
+    hash-partitioned by (room_id, day, seq) with the session's partition
+    count, so a hot room spreads over all tasks; every later grouping by
+    message reuses that partitioning. Runs are split by Spark; the walk over
+    each Han run is a sequential scan, done in an Arrow-batched pandas UDF
+    (linear in the text, unlike array rebuilding in SQL lambdas).
     """
-    lex, longest = _lexicon_dim(lexicon)
-    # Hash-partition by message with the session's partition count: the work
-    # after this shuffle (candidate expansion) is far larger than the
-    # shuffled bytes, so the partition count must not be coalesced away.
+    segment = _segmenter(lexicon_broadcast(lexicon))
     parts = int(chat.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    msgs = (chat.select(*MSG_KEYS).repartition(parts, *MSG_KEYS)
-            .groupBy(*MSG_KEYS).agg(F.count(F.lit(1)).alias("copies")))
-    runs = msgs.select(*MSG_KEYS, "copies", F.posexplode(F.regexp_extract_all("text", F.lit(RUN_PATTERN), 0)).alias("ri", "run"))
-    runs = runs.withColumn("han", F.col("run").rlike(f"^{HAN}"))
-
-    n = F.length("run")
-    # Candidates: every (start, length) inside a Han run; a non-Han run is one candidate.
-    cand = (runs
-            .withColumn("i", F.explode(F.when(F.col("han"), F.sequence(F.lit(0), n - 1)).otherwise(F.array(F.lit(0)))))
-            .withColumn("l", F.explode(F.when(F.col("han"), F.sequence(F.lit(1), F.least(F.lit(longest), n - F.col("i"))))
-                                        .otherwise(F.array(n))))
-            .withColumn("sub", F.substring("run", F.col("i") + 1, F.col("l"))))
-    hits = cand.join(lex.select(F.col("word").alias("sub"), F.lit(True).alias("hit")), "sub", "left")
-    keep = F.col("hit").isNotNull() | (F.col("l") == 1) | ~F.col("han")
-    best = hits.groupBy(*MSG_KEYS, "copies", "ri", "run").agg(
-        F.array_sort(F.collect_list(F.when(keep, F.struct("i", (-F.col("l")).alias("nl"))))).alias("cands"))
-    # Candidates are sorted by start, longest first, so the first one seen at
-    # the walk's next position is the longest match there.
-    walk = F.aggregate(
-        "cands",
-        F.struct(F.lit(0).alias("next"), F.array().cast("array<struct<i:int,l:int>>").alias("toks")),
-        lambda acc, x: F.when(
-            x["i"] == acc["next"],
-            F.struct((x["i"] - x["nl"]).alias("next"),
-                     F.concat(acc["toks"], F.array(F.struct(x["i"].alias("i"), (-x["nl"]).alias("l")))).alias("toks")))
-        .otherwise(acc),
-        lambda acc: acc["toks"])
-    spans = best.select(*MSG_KEYS, "copies", "ri", "run", walk.alias("spans"))
-    words = spans.select(*MSG_KEYS, "copies", "ri",
-                         F.posexplode(F.transform("spans", lambda s: F.substring("run", s["i"] + 1, s["l"]))).alias("k", "word"))
-    tagged = words.join(lex, "word", "left").withColumn("tag", F.coalesce("tag", F.lit(UNKNOWN_TAG)))
-    per_msg = tagged.groupBy(*MSG_KEYS, "copies").agg(
-        F.array_sort(F.collect_list(F.struct("ri", "k", "word", "tag"))).alias("_t"))
-    return per_msg.select(*MSG_KEYS, "copies",
-                          F.transform("_t", lambda t: F.struct(t["word"].alias("word"), t["tag"].alias("tag"))).alias("tokens"))
+    msgs = (chat.select("room_id", "day", "seq", "text").repartition(parts, "room_id", "day", "seq")
+            .groupBy("room_id", "day", "seq", "text").agg(F.count(F.lit(1)).alias("copies"))
+            .withColumn("runs", F.regexp_extract_all("text", F.lit(RUN_PATTERN), 0)))
+    return msgs.select("room_id", "day", "seq", "copies",
+                       segment("runs", F.transform("runs", lambda r: r.rlike(f"^{HAN}"))).alias("tokens"))
 
 
 def tag_tokens(chat: DataFrame, lexicon: DataFrame) -> DataFrame:
