@@ -82,7 +82,10 @@ def _segmenter(lex_bc):
             out.append([{"word": w, "tag": t} for w, t in toks])
         return pd.Series(out)
 
-    return segment
+    # Marked non-deterministic only to keep the optimizer from copying the
+    # call below the dedupe shuffle (filters inferred from explode() on its
+    # output would otherwise run it once more on every raw row).
+    return segment.asNondeterministic()
 
 
 def segment_messages(chat: DataFrame, lexicon: DataFrame) -> DataFrame:

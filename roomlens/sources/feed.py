@@ -56,18 +56,22 @@ def has_field(record: Column, key: str) -> Column:
     return record.rlike(f"(?:^|/){key}@=")
 
 
-def _prev_nul_chunk(chunks: DataFrame) -> DataFrame:
-    """Add ``prev_nul``: the greatest smaller chunk_id of the room holding a NUL (-1 if none)."""
+def _prev_nul_chunk(meta: DataFrame) -> DataFrame:
+    """(room_id, chunk_id, prev_nul): the greatest smaller chunk_id of the room holding a NUL (-1 if none).
+
+    ``meta`` holds only (room_id, chunk_id, m), m being the chunk's NUL count,
+    so the windows sort narrow rows.
+    """
     nul_id = F.when(F.col("m") > 0, F.col("chunk_id"))
-    c = chunks.withColumn("bucket", F.floor(F.col("chunk_id") / CHUNK_BUCKET))
+    c = meta.withColumn("bucket", F.floor(F.col("chunk_id") / CHUNK_BUCKET))
     inside = Window.partitionBy("room_id", "bucket").orderBy("chunk_id").rowsBetween(Window.unboundedPreceding, -1)
     c = c.withColumn("local_prev", F.max(nul_id).over(inside))
     last = c.groupBy("room_id", "bucket").agg(F.max(nul_id).alias("last_nul"))
     before = Window.partitionBy("room_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = last.withColumn("carry", F.max("last_nul").over(before)).select("room_id", "bucket", "carry")
     return (c.join(carry, ["room_id", "bucket"])
-            .withColumn("prev_nul", F.coalesce("local_prev", "carry", F.lit(-1).cast("bigint")))
-            .drop("bucket", "local_prev", "carry"))
+            .select("room_id", "chunk_id",
+                    F.coalesce("local_prev", "carry", F.lit(-1).cast("bigint")).alias("prev_nul")))
 
 
 def feed_records(chunks: DataFrame) -> DataFrame:
@@ -78,34 +82,48 @@ def feed_records(chunks: DataFrame) -> DataFrame:
     order among records starting there; ``term_chunk`` and ``term_ts`` are the
     chunk holding its terminating NUL and that chunk's receive time (null
     when the stream ends first).
+
+    A chunk with m NUL bytes splits into m + 1 parts. Parts 1..m-1 are whole
+    segments inside the chunk and need nothing from other chunks. Part 0 ends
+    the segment opened by the room's previous chunk with a NUL, part m opens a
+    new one, and a chunk without NUL continues the open segment; those pieces
+    are grouped under the chunk that opened their segment.
     """
-    s = chunks.select("room_id", "chunk_id", "recv_ts", F.split(_bytes_text(F.col("payload")), NUL, -1).alias("parts"))
-    s = s.withColumn("m", F.size("parts") - 1)
-    # Byte offset of each part inside its chunk.
-    s = s.withColumn("offs", F.transform(
-        F.sequence(F.lit(0), F.col("m")),
-        lambda k: F.aggregate(F.slice("parts", 1, k), F.lit(0), lambda acc, x: acc + F.length(x) + 1)))
-    s = _prev_nul_chunk(s)
-    pieces = s.select("room_id", "chunk_id", "recv_ts", "m", "prev_nul",
-                      F.posexplode(F.arrays_zip("parts", "offs")).alias("k", "p")).select(
-        "room_id", "chunk_id", "recv_ts", "m", "prev_nul", "k",
-        F.col("p.parts").alias("piece"), F.col("p.offs").alias("off"))
-
-    inner = (F.col("k") > 0) & (F.col("k") < F.col("m"))
-    single = pieces.filter(inner).select(
+    base = chunks.select("room_id", "chunk_id", "recv_ts",
+                         F.split(_bytes_text(F.col("payload")), NUL, -1).alias("parts"))
+    base = base.withColumn("m", F.size("parts") - 1)
+
+    # Whole segments inside one chunk, with their byte offset in the chunk.
+    inner = base.filter(F.col("m") >= 2).select(
+        "room_id", "chunk_id", "recv_ts", "parts",
+        F.posexplode(F.slice("parts", 2, F.col("m") - 1)).alias("k0", "piece"))
+    inner = inner.select(
         "room_id", F.col("piece").alias("seg"),
-        F.array(F.struct(F.col("chunk_id"), F.lit(0).alias("seg_off"), F.col("off").alias("chunk_off"))).alias("map"),
+        F.array(F.struct(F.col("chunk_id"), F.lit(0).alias("seg_off"),
+                         F.aggregate(F.slice("parts", 1, F.col("k0") + 1), F.lit(0),
+                                     lambda acc, x: acc + F.length(x) + 1).alias("chunk_off"))).alias("map"),
         F.lit(True).alias("complete"), F.col("recv_ts").alias("term_ts"), F.col("chunk_id").alias("term_chunk"))
 
-    # Pieces of segments that cross chunk boundaries, keyed by the chunk that opened them.
-    key = F.when((F.col("m") > 0) & (F.col("k") == F.col("m")), F.col("chunk_id")).otherwise(F.col("prev_nul"))
-    term = (F.col("m") > 0) & (F.col("k") == 0)
-    cross = (pieces.filter(~inner)
-             .select("room_id", key.alias("opened_by"),
-                     F.struct("chunk_id", "off", "piece", term.alias("term"), "recv_ts").alias("pc"))
+    # Pieces of segments that cross chunk boundaries.
+    prev = _prev_nul_chunk(base.select("room_id", "chunk_id", "m"))
+    head = F.struct(F.col("prev_nul").alias("opened_by"), F.lit(0).alias("off"), F.col("p0").alias("piece"),
+                    (F.col("m") > 0).alias("term"))
+    tail = F.struct(F.col("chunk_id").alias("opened_by"), F.col("pm_off").alias("off"),
+                    F.col("pm").alias("piece"), F.lit(False).alias("term"))
+    ends = base.select("room_id", "chunk_id", "recv_ts", "m",
+                       F.col("parts")[0].alias("p0"), F.element_at("parts", -1).alias("pm"),
+                       F.aggregate(F.slice("parts", 1, F.col("m")), F.lit(0),
+                                   lambda acc, x: acc + F.length(x) + 1).alias("pm_off"))
+    bnd = ends.join(prev, ["room_id", "chunk_id"]).select(
+        "room_id", "chunk_id", "recv_ts",
+        F.explode(F.when(F.col("m") > 0, F.array(head, tail)).otherwise(F.array(head))).alias("b"))
+    cross = (bnd.select("room_id", F.col("b.opened_by").alias("opened_by"),
+                        F.struct("chunk_id", F.col("b.off").alias("off"), F.col("b.piece").alias("piece"),
+                                 F.col("b.term").alias("term"), "recv_ts").alias("pc"))
              .groupBy("room_id", "opened_by")
              .agg(F.array_sort(F.collect_list("pc")).alias("pcs")))
     lens = F.transform("pcs", lambda p: F.length(p["piece"]))
+    first_term = F.try_element_at(F.filter("pcs", lambda p: p["term"]), F.lit(1))
     cross = cross.select(
         "room_id",
         F.array_join(F.transform("pcs", lambda p: p["piece"]), "").alias("seg"),
@@ -114,10 +132,9 @@ def feed_records(chunks: DataFrame) -> DataFrame:
                    lambda p, so: F.struct(p["chunk_id"].alias("chunk_id"), so.alias("seg_off"),
                                           p["off"].alias("chunk_off"))).alias("map"),
         F.exists("pcs", lambda p: p["term"]).alias("complete"),
-        F.try_element_at(F.filter("pcs", lambda p: p["term"]), F.lit(1))["recv_ts"].alias("term_ts"),
-        F.try_element_at(F.filter("pcs", lambda p: p["term"]), F.lit(1))["chunk_id"].alias("term_chunk"))
+        first_term["recv_ts"].alias("term_ts"), first_term["chunk_id"].alias("term_chunk"))
 
-    segs = single.unionByName(cross)
+    segs = inner.unionByName(cross)
     at = F.instr("seg", RECORD_START) - 1
     recs = segs.withColumn("at", at).filter(F.col("at") >= 0)
     start = F.try_element_at(F.filter("map", lambda m: m["seg_off"] <= F.col("at")), F.lit(-1))
