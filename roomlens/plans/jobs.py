@@ -305,10 +305,18 @@ def _chat_all(spark: SparkSession, root: str) -> DataFrame:
     return _chat(spark, root)
 
 
+def _gift_keys(spark: SparkSession, root: str) -> DataFrame:
+    return t.gift_events(spark, root).select("room_id", "day")
+
+
+def _daily(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_report(_chat_all(spark, root), tracked_gifts_of(spark, root), _samples(spark, root),
+                                t.lexicon(spark, root), gift_events=_gift_keys(spark, root))
+
+
 def daily_report(spark: SparkSession, root: str) -> DataFrame:
     """Compute the report, write it per room and day, and return the written table."""
-    report = reports.daily_report(_chat_all(spark, root), tracked_gifts_of(spark, root), _samples(spark, root),
-                                  t.lexicon(spark, root))
+    report = _daily(spark, root)
     out = new_run_dir(spark, "daily-report")
     reports.write_daily_report(report, out)
     return reports.read_daily_report(spark, out)
@@ -328,7 +336,8 @@ def broadcast_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def period_report(spark: SparkSession, root: str) -> DataFrame:
     report = reports.period_report(_chat(spark, root, "room_id", "day", "uid", "nickname"),
-                                   tracked_gifts_of(spark, root), _samples(spark, root), t.gift_prices(spark, root))
+                                   tracked_gifts_of(spark, root), _samples(spark, root), t.gift_prices(spark, root),
+                                   gift_events=_gift_keys(spark, root))
     out = new_run_dir(spark, "period-report")
     report.write.mode("overwrite").partitionBy("room_id", "month").parquet(out)
     return spark.read.parquet(out).select(
@@ -361,8 +370,7 @@ def write_room_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_report(spark: SparkSession, root: str) -> DataFrame:
-    report = reports.daily_report(_chat_all(spark, root), tracked_gifts_of(spark, root), _samples(spark, root),
-                                  t.lexicon(spark, root)).checkpoint()
+    report = _daily(spark, root).checkpoint()
     lines = writers.report_lines(report)
     writers.write_report_lines(lines, new_run_dir(spark, "report-lines"))
     return lines
@@ -370,20 +378,16 @@ def write_report(spark: SparkSession, root: str) -> DataFrame:
 
 # legacy runs
 
-def _legacy_inputs(spark: SparkSession, root: str):
-    lines = t.log_lines(spark, root)
-    chat = (logs.legacy_chat(lines).filter(F.col("day").isNotNull())
-            .withColumn("seq", F.col("line_no")))
-    gifts_ = logs.read_gift_log(lines).withColumn("seq", F.col("line_no"))
-    samples = logs.read_room_log(lines)
-    return chat, gifts_, samples
-
-
 def legacy_daily_report(spark: SparkSession, root: str) -> DataFrame:
-    """The daily report from one room-day's chat, gift and room log files; report lines are written too."""
-    chat, gifts_, samples = _legacy_inputs(spark, root)
-    report = reports.daily_report(chat, gifts_, samples, t.lexicon(spark, root)).checkpoint()
-    writers.write_report_lines(writers.report_lines(report), new_run_dir(spark, "legacy-report"))
+    """The daily report from each room-day's chat, gift and room log files.
+
+    Files are routed by kind, room and date from their names; malformed chat
+    lines are written aside with a reason; report lines are written per room
+    and day (a rerun overwrites them).
+    """
+    out = new_run_dir(spark, "legacy-report")
+    report = legacy.legacy_daily_report(t.log_lines(spark, root), t.lexicon(spark, root), out).checkpoint()
+    writers.write_report_lines(writers.report_lines(report), f"{out}/report")
     return report
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roomlens.functions.ranking import top_k
 from roomlens.operators import clustering, text
+from roomlens.plans import reports
 from roomlens.sources import logs
 
 TERM_TYPE = "array<struct<term:string,n:bigint,weight:double>>"
@@ -32,6 +33,22 @@ def period_leaderboard(legacy_chat: DataFrame, n: int = 10, terms: int = 200) ->
         F.coalesce("top_terms", F.array().cast(TERM_TYPE)).alias("top_terms"))
 
 
+def legacy_daily_report(lines: DataFrame, lexicon: DataFrame, out_root: str) -> DataFrame:
+    """Daily report over dated chat, gift and room logs; rejected chat lines go to ``out_root/rejects``.
+
+    Gift logs are already tracked and named. A room-day gets a row when it
+    has any chat, gift or room file.
+    """
+    logs.rejected_log_lines(lines).write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/rejects")
+    chat = logs.legacy_chat(lines).filter(F.col("day").isNotNull()).withColumn("seq", F.col("line_no"))
+    gifts = logs.read_gift_log(lines).withColumn("seq", F.col("line_no"))
+    samples = logs.read_room_log(lines)
+    files = (logs.classify(lines.select("file_name").distinct().withColumn("line", F.lit("")))
+             .filter(F.col("kind").isin("chat", "gift", "room") & F.col("day").isNotNull())
+             .select("room_id", "day"))
+    return reports.daily_report(chat, gifts, samples, lexicon, gift_events=files)
+
+
 def save_fit(fit: DataFrame, path: str, group: Sequence[str]) -> None:
     """Save a k-means fit (centres and assignments), partitioned by its group columns."""
     fit.write.mode("overwrite").partitionBy(*group).parquet(path)

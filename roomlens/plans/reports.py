@@ -46,11 +46,13 @@ REPORT_COLUMNS = ("room_id", "day", "messages", "chatters", "top_chatters", "med
 
 
 def daily_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, lexicon: DataFrame,
-                 keys: Sequence[str] = DAY_KEYS) -> DataFrame:
+                 keys: Sequence[str] = DAY_KEYS, gift_events: DataFrame | None = None) -> DataFrame:
     """One row per key present in any input, in the reference order of measures.
 
     ``chat``: room_id, day, seq, uid, nickname, level, text, badge, badge_level.
     ``tracked``: tracked gifts with nickname and gift_name. ``samples``: seq, heat, followers.
+    ``gift_events``: all received gifts, tracked or not; their keys get a row too
+    (defaults to ``tracked``).
     """
     keys = list(keys)
     volume = chat.groupBy(*keys).agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("uid").alias("chatters"))
@@ -79,7 +81,7 @@ def daily_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, lexico
     gifters = _array_col(gifts.top_gifters(tracked, 5, keys), keys, F.struct("nickname", "gift_name", "n"),
                          "top_gifters")
 
-    out = _keys_of(keys, chat, tracked, samples)
+    out = _keys_of(keys, chat, tracked if gift_events is None else gift_events, samples)
     for part in (volume, tops, levels, lead, mean_badge, hot, kw, growth, sample_stats, gift_arr, gifters):
         out = out.join(part, keys, "left")
     return out.select(
@@ -140,10 +142,14 @@ def write_summary_lines(summary: DataFrame, path: str) -> None:
 
 
 def period_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, prices: DataFrame,
-                  keys: Sequence[str] = MONTH_KEYS) -> DataFrame:
-    """Monthly totals recomputed from events (distinct counts and medians over the month)."""
+                  keys: Sequence[str] = MONTH_KEYS, gift_events: DataFrame | None = None) -> DataFrame:
+    """Monthly totals recomputed from events (distinct counts and medians over the month).
+
+    A month gets a row when it has any chat, gift event (tracked or not) or sample.
+    """
     keys = list(keys)
-    chat_m, tracked_m, samples_m = (df.withColumn("month", month_of("day")) for df in (chat, tracked, samples))
+    gifts_all = tracked if gift_events is None else gift_events
+    chat_m, tracked_m, samples_m = (df.withColumn("month", month_of("day")) for df in (chat, gifts_all, samples))
     volume = chat_m.groupBy(*keys).agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("uid").alias("chatters"))
     stats = samples_m.groupBy(*keys).agg(
         (F.max_by("followers", "seq") - F.min_by("followers", "seq")).cast("bigint").alias("follower_growth"),
