@@ -28,10 +28,12 @@ def _samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_of(spark: SparkSession, root: str) -> DataFrame:
+    """Gift catalogue per room (latest valid response) with prices."""
     return roominfo.extract_gift_catalog(t.room_info(spark, root), t.gift_prices(spark, root))
 
 
 def tracked_gifts_of(spark: SparkSession, root: str) -> DataFrame:
+    """Gift events among each room's first four catalogue entries."""
     events = t.gift_events(spark, root).select("room_id", "day", "seq", "gift_id", "nickname")
     return gifts.tracked_gifts(events, catalog_of(spark, root))
 
@@ -39,156 +41,192 @@ def tracked_gifts_of(spark: SparkSession, root: str) -> DataFrame:
 # chat volume and audience
 
 def message_count(spark: SparkSession, root: str) -> DataFrame:
+    """Chat messages per room and day, repeats included."""
     return audience.message_count(_chat(spark, root, "room_id", "day"))
 
 
 def chatter_count(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct chatters (uids) per room and day."""
     return audience.chatter_count(_chat(spark, root, "room_id", "day", "uid"))
 
 
 def chatter_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per (uid, exact nickname) per room and day."""
     return audience.chatter_activity(_chat(spark, root, "room_id", "day", "uid", "nickname"))
 
 
 def top_chatters(spark: SparkSession, root: str) -> DataFrame:
+    """The five most active chatter identities per room and day."""
     return audience.top_chatters(_chat(spark, root, "room_id", "day", "uid", "nickname"))
 
 
 def chatter_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Per chatter and day, the ceiling of the median user level over their messages."""
     return audience.chatter_levels(_chat(spark, root, "room_id", "day", "uid", "level"))
 
 
 def median_chatter_level(spark: SparkSession, root: str) -> DataFrame:
+    """Median of the per-chatter levels per room and day, truncated."""
     return audience.median_chatter_level(_chat(spark, root, "room_id", "day", "uid", "level"))
 
 
 def level_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Per-chatter levels in bins of two from the day's lowest level, empty bins included."""
     return audience.level_histogram(_chat(spark, root, "room_id", "day", "uid", "level"))
 
 
 def noble_message_count(spark: SparkSession, root: str) -> DataFrame:
+    """Messages from noble (VIP) accounts per room and day."""
     return audience.noble_message_count(t.chat(spark, root).select("room_id", "day", "is_noble"))
 
 
 def top_nobles(spark: SparkSession, root: str) -> DataFrame:
+    """The five most active nobles per room and day, by nickname."""
     return audience.top_nobles(t.chat(spark, root).select("room_id", "day", "nickname", "is_noble"))
 
 
 def color_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per colour and each colour's share of coloured messages."""
     return audience.color_breakdown(t.chat(spark, root).select("room_id", "day", "color"))
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
+    """Chat text without replacement characters and outer Unicode white space."""
     return audience.clean_text(_chat(spark, root, "room_id", "day", "seq", "nickname", "text"))
 
 
 # badges
 
 def normalize_badges(spark: SparkSession, root: str) -> DataFrame:
+    """Chat badges with level 0, null or NONE turned into no badge."""
     return badges.normalize_badges(_chat(spark, root))
 
 
 def badged_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages sent while wearing a fan badge."""
     return badges.badged_messages(_chat(spark, root))
 
 
 def badge_wearers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct wearers per badge per room and day."""
     return badges.badge_wearers(_chat(spark, root, "room_id", "day", "uid", "badge", "badge_level"))
 
 
 def top_badges(spark: SparkSession, root: str) -> DataFrame:
+    """The five most-worn badges per room and day."""
     return badges.top_badges(_chat(spark, root, "room_id", "day", "uid", "badge", "badge_level"))
 
 
 def leading_badge(spark: SparkSession, root: str) -> DataFrame:
+    """The most-worn badge per room and day."""
     return badges.leading_badge(_chat(spark, root, "room_id", "day", "uid", "badge", "badge_level"))
 
 
 def top_badge_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Each top-five badge's share of the top five's wearers."""
     return badges.top_badge_shares(_chat(spark, root, "room_id", "day", "uid", "badge", "badge_level"))
 
 
 def top_badge_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages worn with the day's leading badge."""
     return badges.top_badge_messages(_chat(spark, root))
 
 
 def top_badge_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Per wearer of the leading badge, the ceiling of the median badge level."""
     return badges.top_badge_levels(_chat(spark, root))
 
 
 def mean_badge_level(spark: SparkSession, root: str) -> DataFrame:
+    """Mean per-wearer level of the leading badge."""
     return badges.mean_badge_level(_chat(spark, root))
 
 
 def badge_level_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Leading-badge levels in bins of one, every wearer counted."""
     return badges.badge_level_histogram(_chat(spark, root))
 
 
 # room counters
 
 def follower_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Last minus first follower count per room and day, by arrival order."""
     return room.follower_growth(_samples(spark, root))
 
 
 def peak_heat(spark: SparkSession, root: str) -> DataFrame:
+    """Highest heat per room and day."""
     return room.peak_heat(_samples(spark, root))
 
 
 def median_heat(spark: SparkSession, root: str) -> DataFrame:
+    """Median heat per room and day, zeros included, rounded half to even."""
     return room.median_heat(_samples(spark, root))
 
 
 def broadcast_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes on air per room and day: five per sample with positive heat."""
     return room.broadcast_minutes(_samples(spark, root))
 
 
 def room_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Heat and followers by sample index on a five-minute clock."""
     return room.room_timeline(_samples(spark, root))
 
 
 # gifts
 
 def extract_gift_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Each room's latest gift catalogue in order, with known prices."""
     return catalog_of(spark, root)
 
 
 def tracked_gifts(spark: SparkSession, root: str) -> DataFrame:
+    """Gift events among the room's first four catalogue entries, named."""
     return tracked_gifts_of(spark, root)
 
 
 def gift_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked gifts per gift name per room and day."""
     return gifts.gift_counts(tracked_gifts_of(spark, root))
 
 
 def gift_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of tracked gifts per room and day, and gifts without a price."""
     return gifts.gift_revenue(tracked_gifts_of(spark, root), t.gift_prices(spark, root))
 
 
 def top_gifters(spark: SparkSession, root: str) -> DataFrame:
+    """The five most frequent (sender, gift) pairs per room and day."""
     return gifts.top_gifters(tracked_gifts_of(spark, root))
 
 
 # stored responses and pages
 
 def extract_room_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Heat and followers from valid stored room-info responses."""
     return roominfo.extract_room_samples(t.room_info(spark, root))
 
 
 def extract_host_names(spark: SparkSession, root: str) -> DataFrame:
+    """Host name of each stored room page."""
     return roominfo.extract_host_names(t.room_pages(spark, root))
 
 
 # periods
 
 def period_top_chatters(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly top ten chatter identities per room."""
     return period.period_top_chatters(_chat(spark, root, "room_id", "day", "uid", "nickname"))
 
 
 def heavy_chatters(spark: SparkSession, root: str) -> DataFrame:
+    """Chatter identities with at least 1,000 messages in a room and month."""
     return period.heavy_chatters(_chat(spark, root, "room_id", "day", "uid", "nickname"))
 
 
 def top_chatter_messages(spark: SparkSession, root: str) -> DataFrame:
+    """All messages of each month's top chatter, matched by nickname."""
     return period.top_chatter_messages(_chat(spark, root, "room_id", "day", "seq", "uid", "nickname", "text"))
 
 
@@ -199,64 +237,79 @@ def _segmented(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Chat segmented into lexicon words with part-of-speech tags."""
     return text.tag_tokens(_chat(spark, root, "room_id", "day", "seq", "text"), t.lexicon(spark, root))
 
 
 def content_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens without function-word tags and stop words."""
     return text.content_tokens(tag_tokens(spark, root))
 
 
 def hot_words(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty most frequent content words per room and day."""
     return text.hot_words(tag_tokens(spark, root))
 
 
 def word_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Hot-word weights relative to the day's top word."""
     return text.word_weights(text.hot_words(tag_tokens(spark, root)))
 
 
 def word_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted co-occurrence graph of nearby nouns and verbs per room and day."""
     return text.word_cooccurrence(_segmented(spark, root))
 
 
 def textrank_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Top twenty TextRank keywords per room and day."""
     return text.textrank_keywords(text.word_cooccurrence(_segmented(spark, root)))
 
 
 def tfidf_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Top twenty TF-IDF keywords per room and day, each day one document."""
     return text.tfidf_keywords(tag_tokens(spark, root))
 
 
 def search_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens plus the two- and three-character lexicon words inside them."""
     return text.search_tokens(tag_tokens(spark, root), t.lexicon(spark, root))
 
 
 def chat_transcript(spark: SparkSession, root: str) -> DataFrame:
+    """Each room-day's chat texts joined in arrival order."""
     return text.chat_transcript(_chat(spark, root, "room_id", "day", "seq", "text"))
 
 
 def top_chatter_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Term weights of each month's top chatter, without segmentation."""
     return text.top_chatter_terms(top_chatter_messages(spark, root))
 
 
 def top_chatter_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Two-term collocations of each month's top chatter, by log-likelihood ratio."""
     return text.top_chatter_phrases(top_chatter_messages(spark, root))
 
 
 # legacy logs
 
 def read_chat_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every chat-log line parsed into chat fields."""
     return logs.read_chat_log(t.log_lines(spark, root))
 
 
 def read_gift_log(spark: SparkSession, root: str) -> DataFrame:
+    """Gift-log lines as (nickname, gift name)."""
     return logs.read_gift_log(t.log_lines(spark, root))
 
 
 def read_room_log(spark: SparkSession, root: str) -> DataFrame:
+    """Room-log lines as ordered (heat, followers) samples."""
     return logs.read_room_log(t.log_lines(spark, root))
 
 
 def read_broadcast_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Broadcast summary lines: six measures and a date label."""
     return logs.read_broadcast_summaries(t.log_lines(spark, root))
 
 
@@ -273,6 +326,7 @@ def import_legacy_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_chat_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Landed chat and accepted legacy chat as one set."""
     landed = t.chat(spark, root).withColumn("source", F.lit("landed"))
     legacy = logs.legacy_chat(t.log_lines(spark, root)).withColumn("source", F.lit("legacy"))
     cols = ["source", "room_id", "day", "seq", "file_name", "line_no", "uid", "nickname", "level", "text",
@@ -287,14 +341,17 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_chat(spark: SparkSession, root: str) -> DataFrame:
+    """Chat rows decoded from raw feed bytes."""
     return feed.extract_chat(_records(spark, root))
 
 
 def extract_gifts(spark: SparkSession, root: str) -> DataFrame:
+    """(gift id, sender) decoded from raw feed bytes."""
     return feed.extract_gifts(_records(spark, root))
 
 
 def rejected_records(spark: SparkSession, root: str) -> DataFrame:
+    """Chat-log lines and feed records that cannot be decoded, with a reason."""
     return logs.rejected_log_lines(t.log_lines(spark, root)).unionByName(
         feed.rejected_feed_records(_records(spark, root)))
 
@@ -335,6 +392,7 @@ def broadcast_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly per-room totals and leaderboard, written per room and month; returns the table."""
     report = reports.period_report(_chat(spark, root, "room_id", "day", "uid", "nickname"),
                                    tracked_gifts_of(spark, root), _samples(spark, root), t.gift_prices(spark, root),
                                    gift_events=_gift_keys(spark, root))
@@ -346,30 +404,35 @@ def period_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def room_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Per room: host name, latest counters, tracked gifts and catalogue size."""
     return reports.room_snapshot(t.room_pages(spark, root), t.room_info(spark, root), catalog_of(spark, root))
 
 
 # exports
 
 def write_chat_log(spark: SparkSession, root: str) -> DataFrame:
+    """Export landed chat as legacy log files per room and day; returns the lines."""
     lines = writers.chat_log_lines(_chat(spark, root))
     writers.write_lines(lines, new_run_dir(spark, "chat-log"))
     return lines
 
 
 def write_gift_log(spark: SparkSession, root: str) -> DataFrame:
+    """Export tracked gifts as legacy gift logs per room and day; returns the lines."""
     lines = writers.gift_log_lines(tracked_gifts_of(spark, root))
     writers.write_lines(lines, new_run_dir(spark, "gift-log"))
     return lines
 
 
 def write_room_log(spark: SparkSession, root: str) -> DataFrame:
+    """Export room samples as legacy room logs per room and day; returns the lines."""
     lines = writers.room_log_lines(_samples(spark, root))
     writers.write_lines(lines, new_run_dir(spark, "room-log"))
     return lines
 
 
 def write_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily report as labelled measure lines per room and day; returns them."""
     report = _daily(spark, root).checkpoint()
     lines = writers.report_lines(report)
     writers.write_report_lines(lines, new_run_dir(spark, "report-lines"))
@@ -392,6 +455,7 @@ def legacy_daily_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_period_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Leaderboard over undated numbered chat logs, with the leader's term weights."""
     return legacy.period_leaderboard(logs.legacy_chat(t.log_lines(spark, root)))
 
 
@@ -403,35 +467,42 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def per_minute_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Broadcast summaries as per-minute rates."""
     return clustering.per_minute_rates(_summary(spark, root))
 
 
 def scaled_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per-room min-max scaled broadcast features."""
     return _features(spark, root)
 
 
 def assign_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest stand-in centre per broadcast (first five broadcasts of the room)."""
     f = _features(spark, root)
     return clustering.assign_clusters(f, clustering.standin_centers(f)).select(
         "room_id", "day", "label", "cluster", "distance")
 
 
 def clustering_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of squared distances to the nearest stand-in centre per room."""
     f = _features(spark, root)
     return clustering.clustering_cost(clustering.assign_clusters(f, clustering.standin_centers(f)))
 
 
 def feature_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Scatter data of broadcasts and stand-in centres on the ten feature pairs."""
     f = _features(spark, root)
     c = clustering.standin_centers(f)
     return clustering.feature_pairs(clustering.assign_clusters(f, c), c)
 
 
 def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Radar data of the stand-in centres."""
     return clustering.cluster_profiles(clustering.standin_centers(_features(spark, root)))
 
 
 def pca_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Broadcasts projected on each room's first two principal components."""
     return clustering.pca_projection(_features(spark, root))
 
 
@@ -444,6 +515,7 @@ def _room_fits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_broadcasts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-room k-means fit summary: clusters, cost, iterations."""
     fit = _room_fits(spark, root)
     return (fit.filter(F.col("kind") == "centre").groupBy("room_id")
             .agg(F.count(F.lit(1)).cast("int").alias("clusters"), F.first("cost").alias("cost"),
@@ -451,6 +523,7 @@ def cluster_broadcasts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_centers(spark: SparkSession, root: str) -> DataFrame:
+    """Per-room k-means centres, numbered by sorted centre, with sizes."""
     fit = _room_fits(spark, root)
     return fit.filter(F.col("kind") == "centre").select("room_id", "cluster", *clustering.FEATURES, "size")
 
@@ -465,4 +538,5 @@ def broadcast_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """k-means over each broadcast summary file; centres saved per file."""
     return legacy.summary_clusters(t.log_lines(spark, root), new_run_dir(spark, "kmeans-summaries"))
