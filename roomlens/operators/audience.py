@@ -162,3 +162,42 @@ SELECT room_id, day, color, messages,
 FROM (SELECT room_id, day, CAST(coalesce(color, 0) AS INTEGER) AS color, count(*) AS messages
       FROM chat_messages GROUP BY ALL)
 """
+
+
+RETENTION_DAYS = 7
+
+
+def chatter_retention(chat: DataFrame, within_days: int = RETENTION_DAYS) -> DataFrame:
+    """Per room and day: chatters, those who chat in the room again within ``within_days``, and the share.
+
+    Works on distinct (room, uid, day); the window per (room, uid) holds one
+    row per active day, so a heavy chatter costs no more than a light one.
+    """
+    days = chat.select("room_id", "uid", "day").distinct()
+    nxt = F.lead("day").over(Window.partitionBy("room_id", "uid").orderBy("day"))
+    flagged = days.withColumn("back", nxt.isNotNull() & (F.datediff(nxt, F.col("day")) <= within_days))
+    return (flagged.groupBy("room_id", "day")
+            .agg(F.count(F.lit(1)).alias("chatters"), F.count_if("back").alias("returning"))
+            .withColumn("share", F.col("returning") / F.col("chatters")))
+
+
+def hourly_activity(chat: DataFrame) -> DataFrame:
+    """Messages and distinct chatters per room and UTC hour of the sender's timestamp."""
+    return (chat.filter(F.col("ts").isNotNull())
+            .groupBy("room_id", F.date_trunc("hour", "ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("uid").alias("chatters")))
+
+
+CHATTER_RETENTION_SQL = """
+SELECT room_id, day, count(*) AS chatters, count(*) FILTER (WHERE back) AS returning,
+       count(*) FILTER (WHERE back) / count(*) AS share
+FROM (SELECT room_id, uid, day,
+             coalesce(lead(day) OVER (PARTITION BY room_id, uid ORDER BY day) - day <= 7, false) AS back
+      FROM (SELECT DISTINCT room_id, uid, day FROM chat_messages))
+GROUP BY room_id, day
+"""
+
+HOURLY_ACTIVITY_SQL = """
+SELECT room_id, date_trunc('hour', ts) AS hour, count(*) AS messages, count(DISTINCT uid) AS chatters
+FROM chat_messages WHERE ts IS NOT NULL GROUP BY ALL
+"""

@@ -540,3 +540,15 @@ def broadcast_clusters(spark: SparkSession, root: str) -> DataFrame:
 def summary_clusters(spark: SparkSession, root: str) -> DataFrame:
     """k-means over each broadcast summary file; centres saved per file."""
     return legacy.summary_clusters(t.log_lines(spark, root), new_run_dir(spark, "kmeans-summaries"))
+
+
+# audience extras
+
+def chatter_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per room and day, the share of chatters who chat in the room again within seven days."""
+    return audience.chatter_retention(_chat(spark, root, "room_id", "day", "uid"))
+
+
+def hourly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and distinct chatters per room and UTC hour."""
+    return audience.hourly_activity(t.chat(spark, root).select("room_id", "ts", "uid"))
