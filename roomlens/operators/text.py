@@ -181,18 +181,20 @@ def textrank_scores(edges: DataFrame, iterations: int = 10, damping: float = 0.8
     cache is released.
     """
     keys = list(keys)
-    # The edge list is read three times below; materialise it once.
-    edges = edges.checkpoint()
-    both = edges.select(*keys, F.col("src").alias("u"), F.col("dst").alias("v"), "weight").unionByName(
-        edges.select(*keys, F.col("dst").alias("u"), F.col("src").alias("v"), "weight"))
-    out = both.groupBy(*keys, "u").agg(F.sum("weight").alias("out"))
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    norm = (both.join(out, [*keys, "u"])
-            .select(*keys, "u", "v", (F.col("weight") / F.col("out")).alias("p"))
-            .repartition(parts, *keys, "u").cache())
+    # Both directions of every edge in one pass, hash-partitioned by (group, u);
+    # out(u) is a window sum inside those partitions, so no join is needed.
+    directed = edges.select(*keys, F.explode(F.array(
+        F.struct(F.col("src").alias("u"), F.col("dst").alias("v"), F.col("weight").alias("w")),
+        F.struct(F.col("dst").alias("u"), F.col("src").alias("v"), F.col("weight").alias("w")))).alias("e"))
+    directed = directed.select(*keys, "e.u", "e.v", "e.w").repartition(parts, *keys, "u")
+    norm = directed.select(*keys, "u", "v", (F.col("w") / F.sum("w").over(Window.partitionBy(*keys, "u")))
+                           .alias("p")).cache()
     scores = norm.select(*keys, "u", F.lit(1.0).alias("score")).dropDuplicates([*keys, "u"])
     for it in range(1, iterations + 1):
-        contrib = norm.join(scores, [*keys, "u"]).select(*keys, F.col("v").alias("u"),
+        # Both sides are already hash-partitioned by (group, u): a shuffled hash
+        # join on them moves no data (a broadcast would collect scores instead).
+        contrib = norm.join(scores.hint("shuffle_hash"), [*keys, "u"]).select(*keys, F.col("v").alias("u"),
                                                           (F.col("p") * F.col("score")).alias("c"))
         scores = (contrib.repartition(parts, *keys, "u").groupBy(*keys, "u")
                   .agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("score")))
