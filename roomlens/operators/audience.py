@@ -22,6 +22,7 @@ from roomlens.functions.columns import (
 )
 from roomlens.functions.histogram import histogram
 from roomlens.functions.ranking import top_k
+from roomlens.functions.sizing import broadcast_if_small
 
 
 def message_count(chat: DataFrame, keys: Sequence[str] = DAY_KEYS) -> DataFrame:
@@ -57,9 +58,11 @@ def median_chatter_level(chat: DataFrame, keys: Sequence[str] = DAY_KEYS) -> Dat
             .agg(floor_int(exact_median("level")).alias("median_level")))
 
 
-def level_histogram(chat: DataFrame, width: int = 2, keys: Sequence[str] = DAY_KEYS) -> DataFrame:
-    """Per-uid levels in bins of ``width`` from the group's lowest level; all chatters counted."""
-    return histogram(chatter_levels(chat, keys), keys, "level", width, "chatters")
+def level_histogram(chat: DataFrame, width: int = 2, keys: Sequence[str] = DAY_KEYS,
+                    drop_tail: bool = False) -> DataFrame:
+    """Per-uid levels in bins of ``width`` from the group's lowest level; all chatters counted
+    unless ``drop_tail`` reproduces the original chart's bins (see ``histogram``)."""
+    return histogram(chatter_levels(chat, keys), keys, "level", width, "chatters", drop_tail)
 
 
 def noble_message_count(chat: DataFrame, keys: Sequence[str] = DAY_KEYS) -> DataFrame:
@@ -76,15 +79,22 @@ def top_nobles(chat: DataFrame, n: int = 5, keys: Sequence[str] = DAY_KEYS) -> D
         *keys, "rank", "nickname", "messages")
 
 
-def color_breakdown(chat: DataFrame, keys: Sequence[str] = DAY_KEYS) -> DataFrame:
-    """Messages per colour (null is plain, 0) and each colour's share of coloured messages."""
+def color_breakdown(chat: DataFrame, keys: Sequence[str] = DAY_KEYS,
+                    color_names: DataFrame | None = None) -> DataFrame:
+    """Messages per colour (null is plain, 0) and each colour's share of coloured messages.
+
+    ``color_names`` (color, color_name), when given, adds the colour's name.
+    """
     per_color = (chat.withColumn("color", F.coalesce(F.col("color"), F.lit(0)).cast("int"))
                  .groupBy(*keys, "color").agg(F.count(F.lit(1)).alias("messages")))
     coloured = F.sum(F.when(F.col("color") >= 1, F.col("messages")).otherwise(0)).over(
         Window.partitionBy(*keys))
-    return per_color.select(
+    out = per_color.select(
         *keys, "color", "messages",
         F.when(F.col("color") >= 1, F.col("messages") / coloured).alias("share"))
+    if color_names is not None:
+        out = out.join(broadcast_if_small(color_names.select("color", "color_name")), "color", "left")
+    return out
 
 
 def clean_text(chat: DataFrame) -> DataFrame:

@@ -151,8 +151,11 @@ def lloyd(x: np.ndarray, k: int, max_iter: int = MAX_ITER, tol: float = TOL, see
 
 
 def fit_kmeans(features: DataFrame, group: Sequence[str], ids: Sequence[str], k: int = K,
-               max_iter: int = MAX_ITER, tol: float = TOL, seed: int = SEED) -> DataFrame:
-    """Fit one k-means per group; rows of kind 'point' (with ids) and 'centre' (with size)."""
+               max_iter: int = MAX_ITER, tol: float = TOL, seed: int = SEED, restarts: int = 1) -> DataFrame:
+    """Fit one k-means per group; rows of kind 'point' (with ids) and 'centre' (with size).
+
+    With ``restarts`` > 1, fits from seeds ``seed, seed+1, ...`` and keeps the lowest cost.
+    """
     group, ids = list(group), list(ids)
     schema_fields = [f for f in features.schema.fields if f.name in group + ids]
     type_of = {f.name: f.dataType.simpleString() for f in schema_fields}
@@ -164,8 +167,13 @@ def fit_kmeans(features: DataFrame, group: Sequence[str], ids: Sequence[str], k:
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(ids, kind="stable").reset_index(drop=True)
         x = pdf[list(FEATURES)].to_numpy(dtype=float)
-        labels, centres, iters = lloyd(x, k, max_iter, tol, seed)
-        cost = float(((x - centres[labels]) ** 2).sum())
+        best = None
+        for r in range(max(1, restarts)):
+            labels, centres, iters = lloyd(x, k, max_iter, tol, seed + r)
+            cost = float(((x - centres[labels]) ** 2).sum())
+            if best is None or cost < best[3]:
+                best = (labels, centres, iters, cost)
+        labels, centres, iters, cost = best
         pts = pdf[group + ids].copy()
         pts.insert(0, "kind", "point")
         pts["cluster"] = labels.astype("int32")

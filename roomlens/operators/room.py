@@ -38,15 +38,20 @@ def broadcast_minutes(samples: DataFrame, interval_min: int = SAMPLE_INTERVAL_MI
 
 
 def room_timeline(samples: DataFrame, step_min: int = SAMPLE_INTERVAL_MIN,
-                  keys: Sequence[str] = DAY_KEYS) -> DataFrame:
+                  keys: Sequence[str] = DAY_KEYS, start: str | None = None) -> DataFrame:
     """Heat and followers by 0-based sample index, on a step-minute clock.
 
-    A room-day holds one sample per interval (at most 288), so the window
-    partition stays small.
+    With ``start`` (a column holding each group's first sample time), a
+    ``at`` timestamp column puts the samples on that clock. A room-day holds
+    one sample per interval (at most 288), so the window partition stays small.
     """
     idx = (F.row_number().over(Window.partitionBy(*keys).orderBy("seq")) - 1).cast("int")
-    return samples.select(*keys, idx.alias("idx"), "heat", "followers").select(
-        *keys, "idx", (F.col("idx") * step_min).cast("int").alias("minute"), "heat", "followers")
+    extra = [start] if start else []
+    out = samples.select(*keys, *extra, idx.alias("idx"), "heat", "followers").select(
+        *keys, *extra, "idx", (F.col("idx") * step_min).cast("int").alias("minute"), "heat", "followers")
+    if start:
+        out = out.withColumn("at", F.timestamp_add("MINUTE", F.col("minute"), F.col(start))).drop(start)
+    return out
 
 
 FOLLOWER_GROWTH_SQL = """

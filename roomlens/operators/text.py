@@ -215,17 +215,25 @@ def textrank_keywords(edges: DataFrame, n: int = 20, iterations: int = 10,
 
 
 def tfidf_keywords(tokens: DataFrame, n: int = 20, min_len: int = 2,
-                   keys: Sequence[str] = DAY_KEYS) -> DataFrame:
-    """TF-IDF with each group (room-day) as one document; top n per document."""
+                   keys: Sequence[str] = DAY_KEYS, idf: DataFrame | None = None) -> DataFrame:
+    """TF-IDF with each group (room-day) as one document; top n per document.
+
+    ``idf`` (word, idf), when given, replaces the IDF computed over the groups;
+    words missing from it are skipped.
+    """
     keys = list(keys)
     counted = content_tokens(tokens).filter(F.length("word") >= min_len)
     tf = counted.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*keys)
     tf = tf.withColumn("total", F.sum("c").over(w))
-    df_ = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    n_docs = tf.select(*keys).distinct().agg(F.count(F.lit(1)).alias("D"))
-    scored = (tf.join(df_, "word").crossJoin(F.broadcast(n_docs))
-              .withColumn("score", (F.col("c") / F.col("total")) * F.log(F.col("D") / F.col("df"))))
+    if idf is None:
+        df_ = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+        # One row: the number of documents.
+        n_docs = tf.select(*keys).distinct().agg(F.count(F.lit(1)).alias("D"))
+        weights = df_.crossJoin(F.broadcast(n_docs)).select("word", F.log(F.col("D") / F.col("df")).alias("idf"))
+    else:
+        weights = idf.select("word", F.col("idf").cast("double"))
+    scored = tf.join(weights, "word").withColumn("score", (F.col("c") / F.col("total")) * F.col("idf"))
     # Rank on 12 significant digits so that summation order cannot reorder ties.
     rounded = F.format_string("%.11e", F.col("score")).cast("double")
     return top_k(scored, keys, [F.desc(rounded), F.asc("word")], n).select(*keys, "rank", "word", "score")
@@ -265,10 +273,13 @@ def message_terms(messages: DataFrame) -> DataFrame:
     return messages.withColumn("terms", F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0))
 
 
-def top_chatter_terms(messages: DataFrame, n: int = 200, keys: Sequence[str] = MONTH_KEYS) -> DataFrame:
+def top_chatter_terms(messages: DataFrame, n: int = 200, keys: Sequence[str] = MONTH_KEYS,
+                      stop_words: Sequence[str] = ()) -> DataFrame:
     """Term weights over the given messages: top n terms, weight = count / largest count."""
-    counts = (message_terms(messages).select(*keys, F.explode("terms").alias("term"))
-              .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n")))
+    terms = message_terms(messages).select(*keys, F.explode("terms").alias("term"))
+    if stop_words:
+        terms = terms.filter(~F.col("term").isin(*stop_words))
+    counts = terms.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n"))
     top = top_k(counts, keys, [F.desc("n"), F.asc("term")], n)
     return top.select(*keys, "term", "n", (F.col("n") / F.max("n").over(Window.partitionBy(*keys))).alias("weight"))
 

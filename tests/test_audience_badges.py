@@ -110,3 +110,16 @@ def test_normalize_badges(spark):
                                "room_id bigint, day date, seq bigint, uid bigint, badge string, badge_level int")
     assert rows(badges.normalize_badges(df), "seq", "badge") == [(1, None), (2, None), (3, None), (4, " owl")]
     assert rows(badges.badged_messages(df), "seq") == [(4,)]
+
+
+def test_histograms_with_dropped_tail(chat):
+    lv = rows(audience.level_histogram(chat, drop_tail=True), "bin_start", "chatters")
+    assert lv == [(5, 1), (7, 1), (9, 1), (11, 1), (13, 0), (15, 1), (17, 0)]
+    bl = rows(badges.badge_level_histogram(chat, drop_tail=True), "bin_start", "wearers")
+    assert bl == [(1, 1), (2, 0), (3, 0), (4, 1), (5, 0)]
+
+
+def test_colour_names(spark, chat):
+    names = spark.createDataFrame([(1, "red"), (2, "blue")], "color int, color_name string")
+    got = rows(audience.color_breakdown(chat, color_names=names), "color", "color_name")
+    assert got == [(0, None), (1, "red"), (2, "blue")]
