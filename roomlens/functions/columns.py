@@ -85,3 +85,17 @@ def one_decimal_half_even(c: str | Column) -> Column:
 def strip_one_cr(c: str | Column) -> Column:
     """Remove one trailing carriage return (Windows line ends)."""
     return F.regexp_replace(col(c), "\r$", "")
+
+
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_date(ts: str | Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / _MICROS_PER_DAY).cast("int"))
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """Start of the UTC hour holding a timestamp, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(col(ts)) / _MICROS_PER_HOUR) * _MICROS_PER_HOUR)

@@ -19,6 +19,7 @@ from roomlens.functions.columns import (
     exact_median,
     floor_int,
     strip_unicode,
+    utc_hour,
 )
 from roomlens.functions.histogram import histogram
 from roomlens.functions.ranking import top_k
@@ -194,7 +195,7 @@ def chatter_retention(chat: DataFrame, within_days: int = RETENTION_DAYS) -> Dat
 def hourly_activity(chat: DataFrame) -> DataFrame:
     """Messages and distinct chatters per room and UTC hour of the sender's timestamp."""
     return (chat.filter(F.col("ts").isNotNull())
-            .groupBy("room_id", F.date_trunc("hour", "ts").alias("hour"))
+            .groupBy("room_id", utc_hour("ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("uid").alias("chatters")))
 
 

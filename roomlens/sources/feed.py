@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomlens.functions.columns import strip_unicode
+from roomlens.functions.columns import strip_unicode, utc_date
 
 NUL = "\u0000"
 RECORD_START = "type@="
@@ -181,7 +181,7 @@ def extract_chat(records: DataFrame, with_day: bool = False) -> DataFrame:
     ok = records.filter(F.col("complete") & (F.col("type") == "chatmsg") & present & good)
     cols = ["room_id", "chunk_id", "rec_no"]
     if with_day:
-        cols.append(F.to_date("term_ts").alias("day"))
+        cols.append(utc_date("term_ts").alias("day"))
     return ok.select(*cols, *_chat_row(r))
 
 
@@ -191,7 +191,7 @@ def extract_gifts(records: DataFrame, with_day: bool = False) -> DataFrame:
     ok = records.filter(F.col("complete") & (F.col("type") == "dgb") & has_field(r, "gfid") & has_field(r, "nn"))
     cols = ["room_id", "chunk_id", "rec_no"]
     if with_day:
-        cols += [F.to_date("term_ts").alias("day"), F.col("term_ts")]
+        cols += [utc_date("term_ts").alias("day"), F.col("term_ts")]
     return ok.select(*cols, utf8_dropping_invalid(field(r, "gfid")).alias("gift_id"),
                      utf8_dropping_invalid(field(r, "nn")).alias("nickname"))
 

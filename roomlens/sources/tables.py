@@ -35,7 +35,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(root, name))
     for field in df.schema.fields:
         if field.name in _TS_COLUMNS and field.dataType.typeName() == "timestamp_ntz":
-            df = df.withColumn(field.name, F.to_utc_timestamp(F.col(field.name).cast("timestamp"), "UTC"))
+            # Wall-clock values are UTC: re-express them in the session zone, then as instants.
+            wall = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(field.name))
+            df = df.withColumn(field.name, wall.cast("timestamp"))
     return df
 
 

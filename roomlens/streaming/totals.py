@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomlens.functions.columns import utc_date
 from roomlens.sources.roominfo import parse_responses
 
 WATERMARK = "10 minutes"
@@ -32,14 +33,14 @@ def daily_totals(chat_stream: DataFrame, watermark: str = WATERMARK) -> DataFram
                .groupBy("room_id", F.window("ts", "1 day").alias("w"), "uid")
                .agg(F.count(F.lit(1)).alias("n")))
     per_day = per_uid.groupBy("room_id", "w").agg(F.sum("n").alias("messages"), F.count(F.lit(1)).alias("chatters"))
-    return per_day.select("room_id", F.to_date(F.col("w.start")).alias("event_day"),
+    return per_day.select("room_id", utc_date(F.col("w.start")).alias("event_day"),
                           F.col("messages").cast("bigint"), F.col("chatters").cast("bigint"))
 
 
 def daily_totals_batch(chat: DataFrame) -> DataFrame:
     """The same totals over a static table (every row counted)."""
     return (chat.filter(F.col("ts").isNotNull())
-            .groupBy("room_id", F.to_date("ts").alias("event_day"))
+            .groupBy("room_id", utc_date("ts").alias("event_day"))
             .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("uid").alias("chatters")))
 
 
