@@ -62,7 +62,7 @@ def median_chatter_level(chat: DataFrame, keys: Sequence[str] = DAY_KEYS) -> Dat
 def level_histogram(chat: DataFrame, width: int = 2, keys: Sequence[str] = DAY_KEYS,
                     drop_tail: bool = False) -> DataFrame:
     """Per-uid levels in bins of ``width`` from the group's lowest level; all chatters counted
-    unless ``drop_tail`` reproduces the original chart's bins (see ``histogram``)."""
+    unless ``drop_tail`` asks for bin edges that stop before the maximum (see ``histogram``)."""
     return histogram(chatter_levels(chat, keys), keys, "level", width, "chatters", drop_tail)
 
 

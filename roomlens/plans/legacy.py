@@ -1,4 +1,4 @@
-"""The reference's own runs over legacy files: period leaderboard and summary clustering."""
+"""Runs over legacy text files: daily report, period leaderboard and summary clustering."""
 
 from __future__ import annotations
 

@@ -47,7 +47,7 @@ REPORT_COLUMNS = ("room_id", "day", "messages", "chatters", "top_chatters", "med
 
 def daily_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, lexicon: DataFrame,
                  keys: Sequence[str] = DAY_KEYS, gift_events: DataFrame | None = None) -> DataFrame:
-    """One row per key present in any input, in the reference order of measures.
+    """One row per key present in any input, measures in a fixed order.
 
     ``chat``: room_id, day, seq, uid, nickname, level, text, badge, badge_level.
     ``tracked``: tracked gifts with nickname and gift_name. ``samples``: seq, heat, followers.
