@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlens.functions.columns import DAY_KEYS
@@ -88,3 +88,43 @@ SELECT room_id, day, rank, nickname, gift_name, n FROM (
   FROM (SELECT room_id, day, nickname, gift_name, count(*) AS n FROM ({TRACKED_GIFTS_SQL}) GROUP BY ALL))
 WHERE rank <= 5
 """
+
+
+COMBO_GAP_SECONDS = 10
+
+
+def gift_combos(gift_events: DataFrame, gap_seconds: int = COMBO_GAP_SECONDS,
+                keys: Sequence[str] = DAY_KEYS) -> DataFrame:
+    """Combo runs: a sender's gifts of one id, each within ``gap_seconds`` of the previous one.
+
+    Gaps and islands over each (room, day, nickname, gift_id) ordered by seq:
+    a run breaks when the time gap exceeds the limit or a timestamp is
+    missing. One row per run of two or more gifts. Window partitions hold one
+    sender's gifts of one kind in a day, however busy the room.
+    """
+    part = [*keys, "nickname", "gift_id"]
+    w = Window.partitionBy(*part).orderBy("seq")
+    prev = F.lag("ts").over(w)
+    gap = F.unix_micros("ts") - F.unix_micros(prev)
+    new_run = prev.isNull() | F.col("ts").isNull() | (gap > gap_seconds * 1_000_000)
+    marked = gift_events.select(*part, "seq", "ts").withColumn("_new", new_run.cast("int"))
+    marked = marked.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = marked.groupBy(*part, "_run").agg(
+        F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("gifts"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return runs.filter(F.col("gifts") >= 2).select(*part, "first_seq", "gifts", "first_ts", "last_ts")
+
+
+GIFT_COMBOS_SQL = """
+WITH m AS (
+  SELECT room_id, day, nickname, gift_id, seq, ts,
+         CASE WHEN lag(ts) OVER w IS NULL OR ts IS NULL
+                   OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 10000000 THEN 1 ELSE 0 END AS new_run
+  FROM gift_events
+  WINDOW w AS (PARTITION BY room_id, day, nickname, gift_id ORDER BY seq)),
+r AS (SELECT *, sum(new_run) OVER (PARTITION BY room_id, day, nickname, gift_id ORDER BY seq
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM m)
+SELECT room_id, day, nickname, gift_id, min(seq) AS first_seq, count(*) AS gifts, min(ts) AS first_ts,
+       max(ts) AS last_ts
+FROM r GROUP BY room_id, day, nickname, gift_id, run HAVING count(*) >= 2
+"""

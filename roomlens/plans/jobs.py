@@ -552,3 +552,8 @@ def chatter_retention(spark: SparkSession, root: str) -> DataFrame:
 def hourly_activity(spark: SparkSession, root: str) -> DataFrame:
     """Messages and distinct chatters per room and UTC hour."""
     return audience.hourly_activity(t.chat(spark, root).select("room_id", "ts", "uid"))
+
+
+def gift_combos(spark: SparkSession, root: str) -> DataFrame:
+    """Combo runs of one sender and gift within ten seconds per room and day."""
+    return gifts.gift_combos(t.gift_events(spark, root).select("room_id", "day", "seq", "ts", "gift_id", "nickname"))

@@ -73,3 +73,14 @@ def test_host_names(spark):
         (3, 1, dt.datetime(2024, 1, 1), '<a class="zb-names">no</a>'),
     ], "page_id bigint, room_id bigint, fetched_at timestamp, html string")
     assert rows(roominfo.extract_host_names(pages), "page_id", "host_name") == [(1, "A & B"), (2, "first"), (3, None)]
+
+
+def test_gift_combos(spark):
+    t0 = dt.datetime(2024, 3, 1, 12)
+    rows_in = [(1, D, 1, t0, "9", "ann"), (1, D, 2, t0 + dt.timedelta(seconds=3), "9", "ann"),
+               (1, D, 3, t0 + dt.timedelta(seconds=5), "7", "ann"), (1, D, 4, t0 + dt.timedelta(seconds=8), "9", "ann"),
+               (1, D, 5, t0 + dt.timedelta(seconds=60), "9", "ann"), (1, D, 6, None, "9", "ann"),
+               (1, D, 7, t0 + dt.timedelta(seconds=61), "9", "ann"), (1, D, 8, t0, "9", "bob")]
+    df = spark.createDataFrame(rows_in, "room_id bigint, day date, seq bigint, ts timestamp, gift_id string, "
+                                        "nickname string")
+    assert rows(gifts.gift_combos(df), "nickname", "gift_id", "first_seq", "gifts") == [("ann", "9", 1, 3)]
