@@ -58,7 +58,8 @@ def start_ingest_stream(spark: SparkSession, landed_dir: str, catalog: DataFrame
                         checkpoint: str, available_now: bool = True, files_per_trigger: int = 1):
     """Start the streaming ingest over chunk files landing in ``landed_dir``."""
     carry_root = f"{out_root.rstrip('/')}/_carry"
-    catalog = catalog.cache()
+    # The catalogue is read by every micro-batch: materialise it once.
+    catalog = catalog.checkpoint()
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
         bspark = batch_df.sparkSession
@@ -74,12 +75,15 @@ def start_ingest_stream(spark: SparkSession, landed_dir: str, catalog: DataFrame
         chunks = chunks.cache()
         records = feed.feed_records(chunks)
         new_ids = fresh.select("chunk_id")
+        # Parsed once per batch and reused by the three outputs; a batch is a
+        # bounded slice of the feed, so caching it is safe.
         done = records.filter(F.col("complete")).join(new_ids.withColumnRenamed("chunk_id", "term_chunk"),
-                                                      "term_chunk", "left_semi")
+                                                      "term_chunk", "left_semi").cache()
         outs = landed_outputs(done, catalog)
         outs["rejects"] = outs["rejects"].filter(F.col("reason") != "incomplete")
         _write(outs, out_root, batch_id)
         feed.open_tail_chunks(chunks).write.mode("overwrite").parquet(f"{carry_root}/batch={batch_id:012d}")
+        done.unpersist()
         chunks.unpersist()
 
     reader = (spark.readStream.schema(CHUNK_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
