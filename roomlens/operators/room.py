@@ -31,10 +31,19 @@ def median_heat(samples: DataFrame, keys: Sequence[str] = DAY_KEYS) -> DataFrame
 
 
 def broadcast_minutes(samples: DataFrame, interval_min: int = SAMPLE_INTERVAL_MIN,
-                      keys: Sequence[str] = DAY_KEYS) -> DataFrame:
-    """Minutes on air estimated as interval x samples with positive heat."""
-    return samples.groupBy(*keys).agg(
+                      keys: Sequence[str] = DAY_KEYS, supplied: DataFrame | None = None) -> DataFrame:
+    """Minutes on air estimated as interval x samples with positive heat.
+
+    ``supplied`` (keys, minutes), when given, wins over the estimate where it
+    has a value; keys only in ``supplied`` are kept too.
+    """
+    est = samples.groupBy(*keys).agg(
         (F.lit(interval_min) * F.count_if(F.col("heat") > 0)).cast("bigint").alias("minutes"))
+    if supplied is None:
+        return est
+    given = supplied.select(*keys, F.col("minutes").cast("bigint").alias("_given"))
+    return est.join(given, list(keys), "full").select(
+        *keys, F.coalesce("_given", "minutes").alias("minutes"))
 
 
 def room_timeline(samples: DataFrame, step_min: int = SAMPLE_INTERVAL_MIN,

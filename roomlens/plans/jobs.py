@@ -331,7 +331,7 @@ def union_chat_logs(spark: SparkSession, root: str) -> DataFrame:
     legacy = logs.legacy_chat(t.log_lines(spark, root)).withColumn("source", F.lit("legacy"))
     cols = ["source", "room_id", "day", "seq", "file_name", "line_no", "uid", "nickname", "level", "text",
             "badge", "badge_level", "color", "is_noble"]
-    return landed.drop("ts").unionByName(legacy, allowMissingColumns=True).select(*cols)
+    return logs.union_chats(landed.drop("ts"), legacy).select(*cols)
 
 
 # raw feed

@@ -68,13 +68,15 @@ def tracked_catalog(catalog: DataFrame, first_n: int = 4) -> DataFrame:
     return catalog.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= first_n).drop("_r")
 
 
-# The first <a> element whose class attribute holds the token zb-name, quoted
-# either way; group 1 is its inner HTML.
-_HOST_LINK = (
-    r"(?is)<a\s[^>]*?(?<![\w-])class\s*=\s*"
-    r"(?:\"(?:[^\"]*\s)?zb-name(?:\s[^\"]*)?\"|'(?:[^']*\s)?zb-name(?:\s[^']*)?')"
-    r"[^>]*>(.*?)</a\s*>"
-)
+def element_pattern(tag: str = "a", css_class: str = "zb-name") -> str:
+    """Regex for the first ``tag`` element whose quoted class list holds ``css_class``; group 1 is its inner HTML."""
+    t, c = f"\\Q{tag}\\E", f"\\Q{css_class}\\E"
+    return (
+        rf"(?is)<{t}\s[^>]*?(?<![\w-])class\s*=\s*"
+        rf"(?:\"(?:[^\"]*\s)?{c}(?:\s[^\"]*)?\"|'(?:[^']*\s)?{c}(?:\s[^']*)?')"
+        rf"[^>]*>(.*?)</{t}\s*>"
+    )
+
 
 
 def _decode_entities(c):
@@ -83,11 +85,16 @@ def _decode_entities(c):
     return c
 
 
-def extract_host_names(pages: DataFrame) -> DataFrame:
-    """Host name per stored page: text of the first ``a`` element of class zb-name."""
-    inner = F.regexp_extract("html", _HOST_LINK, 1)
+def extract_host_names(pages: DataFrame, tag: str = "a", css_class: str = "zb-name") -> DataFrame:
+    """Host name per stored page: text of the first ``tag`` element of class ``css_class``.
+
+    Character references are decoded and outer white space removed; null when
+    the page has no such element.
+    """
+    pattern = element_pattern(tag, css_class)
+    inner = F.regexp_extract("html", pattern, 1)
     text = strip_unicode(_decode_entities(F.regexp_replace(inner, "<[^>]*>", "")))
-    return pages.select("page_id", "room_id", "fetched_at",
-                        F.when(F.col("html").rlike(_HOST_LINK), text).alias("host_name"))
+    keep = [c for c in ("page_id", "room_id", "fetched_at") if c in pages.columns]
+    return pages.select(*keep, F.when(F.col("html").rlike(pattern), text).alias("host_name"))
 
 

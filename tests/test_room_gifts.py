@@ -84,3 +84,14 @@ def test_gift_combos(spark):
     df = spark.createDataFrame(rows_in, "room_id bigint, day date, seq bigint, ts timestamp, gift_id string, "
                                         "nickname string")
     assert rows(gifts.gift_combos(df), "nickname", "gift_id", "first_seq", "gifts") == [("ann", "9", 1, 3)]
+
+
+def test_host_names_other_tag_and_supplied_minutes(spark):
+    pages = spark.createDataFrame([(1, '<div class="ad">promo &lt;1&gt;</div><a class="ad">no</a>')],
+                                  "page_id bigint, html string")
+    assert rows(roominfo.extract_host_names(pages, tag="div", css_class="ad"), "host_name") == [("promo <1>",)]
+    samples = spark.createDataFrame([(1, D, 1, 5, 0), (1, D, 2, 0, 0), (2, D, 1, 3, 0)],
+                                    "room_id bigint, day date, seq bigint, heat bigint, followers bigint")
+    given = spark.createDataFrame([(2, D, 99), (3, D, 7)], "room_id bigint, day date, minutes bigint")
+    got = rows(room.broadcast_minutes(samples, supplied=given), "room_id", "minutes")
+    assert got == [(1, 5), (2, 99), (3, 7)]
