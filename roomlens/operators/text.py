@@ -1,17 +1,19 @@
 """Text analytics: lexicon segmentation, hot words, keywords and collocations.
 
-Segmentation is a Spark job, not a per-row library call:
+Segmentation:
 
 1. Messages are reduced to distinct (room_id, day, seq, text) with a copy
    count. This is the only shuffle; it is keyed by the message, so a hot
-   room spreads over all tasks, and every later grouping contains these
-   keys and runs in the same partitions.
+   room spreads over all tasks, and later groupings by message reuse it.
 2. Text splits into Han runs and other non-space runs (``regexp_extract_all``).
-3. For each Han position every substring up to the longest lexicon word is
-   looked up with a broadcast join against the lexicon (a fixed-size
-   dimension whose size is checked before it is broadcast).
-4. The longest match per position feeds a left-to-right greedy walk written
-   with ``aggregate``; unmatched characters become single tokens.
+3. Each Han run is cut left to right, taking the longest lexicon word at each
+   position (else one character), by an Arrow-batched pandas UDF against the
+   lexicon, shipped once per executor after a size check. The walk is
+   sequential; written with SQL lambdas it rebuilds an array at every step,
+   which is quadratic on long messages.
+
+Word counts, the co-occurrence graph, TextRank and TF-IDF are then ordinary
+aggregations and joins over the tokens.
 """
 
 from __future__ import annotations
@@ -54,7 +56,8 @@ def lexicon_broadcast(lexicon: DataFrame, max_rows: int = LEXICON_MAX_ROWS):
     if n > max_rows:
         raise ValueError(f"lexicon has more than {max_rows} entries")
     words = {r["word"]: r["tag"] for r in lexicon.select("word", "tag").toLocalIterator()}
-    return spark.sparkContext.broadcast(words)
+    longest = max((len(w) for w in words), default=1)
+    return spark.sparkContext.broadcast((words, longest))
 
 
 def _segmenter(lex_bc):
@@ -62,8 +65,7 @@ def _segmenter(lex_bc):
 
     @F.pandas_udf(TOKENS_TYPE)
     def segment(runs: pd.Series, han: pd.Series) -> pd.Series:
-        lex = lex_bc.value
-        longest = max((len(w) for w in lex), default=1)
+        lex, longest = lex_bc.value
         out = []
         for rs, hs in zip(runs, han):
             toks = []
