@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from roomlens.functions.columns import DAY_KEYS, HAN, MONTH_KEYS, WHITE
 from roomlens.functions.ranking import top_k
 from roomlens.functions.sizing import broadcast_if_small
+from roomlens.session import ensure_checkpoint_dir
 
 # Maximal runs of Han characters, or of other non-white-space characters.
 RUN_PATTERN = rf"{HAN}+|[^{HAN}{WHITE}]+"
@@ -183,6 +184,7 @@ def textrank_scores(edges: DataFrame, iterations: int = 10, damping: float = 0.8
     cache is released.
     """
     keys = list(keys)
+    ensure_checkpoint_dir(edges.sparkSession)
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Both directions of every edge in one pass, hash-partitioned by (group, u);
     # out(u) is a window sum inside those partitions, so no join is needed.

@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 
 from roomlens.operators import audience, badges, clustering, gifts, period, room, text
 from roomlens.plans import legacy, reports
-from roomlens.session import new_run_dir
+from roomlens.session import ensure_checkpoint_dir, new_run_dir
 from roomlens.sources import feed, logs, roominfo, writers
 from roomlens.sources import tables as t
 
 _CHAT_COLS = ("room_id", "day", "seq", "uid", "nickname", "level", "text", "badge", "badge_level")
 
 
+def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint()
+
+
 def _chat(spark: SparkSession, root: str, *cols: str) -> DataFrame:
     return t.chat(spark, root).select(*(cols or _CHAT_COLS))
 
@@ -386,7 +392,7 @@ def _summary(spark: SparkSession, root: str) -> DataFrame:
 
 def broadcast_summary(spark: SparkSession, root: str) -> DataFrame:
     """Compute the summaries, write them as pipe-separated log lines per room, and return them."""
-    summary = _summary(spark, root).checkpoint()
+    summary = _cut(spark, _summary(spark, root))
     reports.write_summary_lines(summary, new_run_dir(spark, "broadcast-summary"))
     return summary
 
@@ -433,7 +439,7 @@ def write_room_log(spark: SparkSession, root: str) -> DataFrame:
 
 def write_report(spark: SparkSession, root: str) -> DataFrame:
     """Write the daily report as labelled measure lines per room and day; returns them."""
-    report = _daily(spark, root).checkpoint()
+    report = _cut(spark, _daily(spark, root))
     lines = writers.report_lines(report)
     writers.write_report_lines(lines, new_run_dir(spark, "report-lines"))
     return lines
@@ -449,7 +455,7 @@ def legacy_daily_report(spark: SparkSession, root: str) -> DataFrame:
     and day (a rerun overwrites them).
     """
     out = new_run_dir(spark, "legacy-report")
-    report = legacy.legacy_daily_report(t.log_lines(spark, root), t.lexicon(spark, root), out).checkpoint()
+    report = _cut(spark, legacy.legacy_daily_report(t.log_lines(spark, root), t.lexicon(spark, root), out))
     writers.write_report_lines(writers.report_lines(report), f"{out}/report")
     return report
 
@@ -463,7 +469,7 @@ def legacy_period_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 def _features(spark: SparkSession, root: str) -> DataFrame:
     rates = clustering.per_minute_rates(_summary(spark, root))
-    return clustering.scaled_features(rates).checkpoint()
+    return _cut(spark, clustering.scaled_features(rates))
 
 
 def per_minute_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roomlens.functions.columns import DAY_KEYS, MONTH_KEYS, month_of
 from roomlens.functions.ranking import sorted_struct_list
 from roomlens.operators import audience, badges, gifts, period, room, text
+from roomlens.session import ensure_checkpoint_dir
 from roomlens.sources.roominfo import extract_host_names, extract_room_samples, tracked_catalog
 
 
@@ -63,6 +64,7 @@ def daily_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, lexico
                                                     F.col("wearers").alias("leading_badge_wearers"))
     mean_badge = badges.mean_badge_level(chat, keys)
     # Segment once and checkpoint: hot words and the keyword graph both read it.
+    ensure_checkpoint_dir(chat.sparkSession)
     seg = text.segment_messages(chat.select("room_id", "day", "seq", "text"), lexicon).checkpoint()
     tokens = (seg.select(*text.MSG_KEYS, "copies", F.posexplode("tokens").alias("pos", "t"))
               .select(*keys, F.col("t.word").alias("word"), F.col("t.tag").alias("tag"),

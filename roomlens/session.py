@@ -41,40 +41,42 @@ def apply_job_conf(spark: SparkSession) -> None:
             pass
 
 
+def _context_dir(spark: SparkSession) -> str | None:
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    return jdir.get() if jdir.isDefined() else None
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``checkpoint()`` usable and return the shared scratch folder.
+
+    The folder is the session's ``spark.checkpoint.dir`` (applied to the
+    context if it was only set at runtime). Only ``local[...]`` sessions
+    without one get a fresh folder in /tmp, which is then the whole
+    cluster's disk; any other session without the setting is an error.
+    """
+    current = _context_dir(spark)
+    if current:
+        return current.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        spark.sparkContext.setCheckpointDir(named)
+    elif spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roomlens-ckpt-", dir="/tmp"))
+    else:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    return _context_dir(spark).rstrip("/")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, as named by ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and stage intermediate tables there. The setting must
-    come from the cluster; this library never invents a machine-local one.
+    Jobs cut lineage and stage intermediate tables there.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
-    if not path:
-        if spark.sparkContext.master.startswith("local"):
-            return ensure_checkpoint_dir(spark)
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path.rstrip("/")
+    return ensure_checkpoint_dir(spark)
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared scratch folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the session's checkpoint folder; make one in /tmp only when it is unset.
-
-    Meant for tests and single-machine (``local[...]``) runs, where /tmp is
-    the whole cluster's disk; on a cluster the setting is always given and
-    this function only reads it.
-    """
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if spark.conf.get("spark.checkpoint.dir", None) or jdir.isDefined():
-        return shared_dir(spark)
-    import tempfile
-
-    path = tempfile.mkdtemp(prefix="roomlens-ckpt-", dir="/tmp")
-    spark.sparkContext.setCheckpointDir(path)
-    return shared_dir(spark)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomlens.operators.gifts import tracked_gifts
+from roomlens.session import ensure_checkpoint_dir
 from roomlens.sources import feed
 
 CHUNK_SCHEMA = "chunk_id BIGINT, room_id BIGINT, recv_ts TIMESTAMP, payload BINARY"
@@ -59,6 +60,7 @@ def start_ingest_stream(spark: SparkSession, landed_dir: str, catalog: DataFrame
     """Start the streaming ingest over chunk files landing in ``landed_dir``."""
     carry_root = f"{out_root.rstrip('/')}/_carry"
     # The catalogue is read by every micro-batch: materialise it once.
+    ensure_checkpoint_dir(spark)
     catalog = catalog.checkpoint()
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
