@@ -83,7 +83,8 @@ def daily_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, lexico
     gifters = _array_col(gifts.top_gifters(tracked, 5, keys), keys, F.struct("nickname", "gift_name", "n"),
                          "top_gifters")
 
-    out = _keys_of(keys, chat, tracked if gift_events is None else gift_events, samples)
+    # Keys from the per-key aggregates already computed, plus days with gifts.
+    out = _keys_of(keys, volume, tracked if gift_events is None else gift_events, sample_stats)
     for part in (volume, tops, levels, lead, mean_badge, hot, kw, growth, sample_stats, gift_arr, gifters):
         out = out.join(part, keys, "left")
     return out.select(
@@ -161,7 +162,7 @@ def period_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, price
     revenue = daily_rev.groupBy(*keys).agg(F.sum("revenue").cast("bigint").alias("revenue"))
     tops = _array_col(period.period_top_chatters(chat, 10, keys), keys,
                       F.struct("uid", "nickname", "messages"), "top_chatters")
-    out = _keys_of(keys, chat_m, tracked_m, samples_m)
+    out = _keys_of(keys, volume, tracked_m, stats)
     for part in (volume, stats, revenue, tops):
         out = out.join(part, keys, "left")
     return out.select(*keys, "messages", "chatters", "follower_growth", "peak_heat", "median_heat", "revenue",
