@@ -72,3 +72,13 @@ def test_room_snapshot(spark):
                                  "room_id bigint, fetched_at timestamp, body string")
     snap = rows(reports.room_snapshot(pages, info, roominfo.extract_gift_catalog(info)))
     assert snap == [(1, "new", 7, 9, ["g0", "g1", "g2", "g3"], 6), (2, None, None, None, [], 0)]
+
+
+def test_command_line_lists_jobs_and_writes(spark, sf001, scratch):
+    from roomlens.__main__ import available_jobs, main
+
+    names = available_jobs()
+    assert "daily_report" in names and "top_chatters" in names
+    out = os.path.join(scratch, "top")
+    main(["top_chatters", sf001, "--out", out])
+    assert spark.read.parquet(out).count() > 0
