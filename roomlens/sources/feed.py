@@ -213,8 +213,15 @@ def rejected_feed_records(records: DataFrame) -> DataFrame:
 
 
 def open_tail_chunks(chunks: DataFrame) -> DataFrame:
-    """Per room, the chunks from the last one holding a NUL onwards: all that an open record can span."""
-    has_nul = F.instr(_bytes_text(F.col("payload")), NUL) > 0
-    last = (chunks.filter(has_nul).groupBy("room_id").agg(F.max("chunk_id").alias("_last")))
-    return (chunks.join(last, "room_id", "left")
+    """Per room, the chunks an unfinished record may still span: from the last chunk holding a
+    NUL onwards. A room whose bytes end exactly at a NUL has nothing open and gives no rows."""
+    text = _bytes_text(F.col("payload"))
+    info = (chunks.select("room_id", "chunk_id", (F.instr(text, NUL) > 0).alias("has_nul"),
+                          (F.substring(text, -1, 1) == NUL).alias("ends_nul"))
+            .groupBy("room_id")
+            .agg(F.max(F.when(F.col("has_nul"), F.col("chunk_id"))).alias("_last"),
+                 F.max("chunk_id").alias("_end"),
+                 F.max_by("ends_nul", "chunk_id").alias("_closed")))
+    open_rooms = info.filter(~(F.col("_closed") & (F.col("_last") == F.col("_end"))))
+    return (chunks.join(open_rooms.select("room_id", "_last"), "room_id")
             .filter(F.col("_last").isNull() | (F.col("chunk_id") >= F.col("_last"))).drop("_last"))

@@ -91,3 +91,6 @@ def test_open_tail_keeps_unfinished_records(spark):
                                    "chunk_id bigint, room_id bigint, recv_ts timestamp, payload binary")
     assert rows(feed.open_tail_chunks(chunks), "chunk_id") == [(1,), (2,), (3,)]
     assert feed.open_tail_chunks(chunks.filter(F.col("chunk_id") == 1)).count() == 1
+    closed = spark.createDataFrame([(4, 3, dt.datetime(2024, 1, 1), b"x\x00")],
+                                   "chunk_id bigint, room_id bigint, recv_ts timestamp, payload binary")
+    assert feed.open_tail_chunks(closed).count() == 0
