@@ -32,6 +32,12 @@ def test_ingest_stream_restart_equals_batch(spark, sf001, scratch):
     got = rows(ingest.read_landed_chat(spark, f"{scratch}/out"))
     want = rows(feed.extract_chat(feed.feed_records(chunks), with_day=True).select(*ingest.CHAT_COLUMNS))
     assert got == want
+    ingest.ingest_batch(chunks, catalog, f"{scratch}/batch")
+    assert rows(ingest.read_landed_chat(spark, f"{scratch}/batch")) == got
+    gift_cols = ("room_id", "chunk_id", "rec_no", "day", "gift_id", "nickname", "gift_name")
+    streamed = spark.read.option("basePath", f"{scratch}/out/gifts").parquet(f"{scratch}/out/gifts")
+    batched = spark.read.parquet(f"{scratch}/batch/gifts")
+    assert rows(streamed, *gift_cols) == rows(batched, *gift_cols)
 
 
 def test_daily_totals_stream_restart(spark, sf001, scratch):
