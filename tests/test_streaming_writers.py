@@ -113,3 +113,16 @@ def test_summary_lines(spark):
                               "room_id bigint, day date, messages double, follower_growth double, revenue double, "
                               "chatters double, median_heat double, minutes double, label string")
     assert rows(reports.summary_lines(s), "line") == [("10|-2|0|4||300|03_07",)]
+
+
+def test_room_and_gift_logs_follow_seq_order(spark, scratch):
+    d = dt.date(2024, 3, 2)
+    samples = spark.createDataFrame([(5, d, s, h, f) for s, h, f in ((3, 30, 103), (1, 10, 101), (2, 0, 99))],
+                                    "room_id bigint, day date, seq bigint, heat bigint, followers bigint")
+    path = os.path.join(scratch, "room")
+    writers.write_lines(writers.room_log_lines(samples), path)
+    got = spark.read.text(os.path.join(path, "room_id=5", "day=2024-03-02")).collect()
+    assert [r["value"] for r in got] == ["10|101", "0|99", "30|103"]
+    gifts = spark.createDataFrame([(5, d, 2, "a->b", "Plane"), (5, d, 1, "c", "Card")],
+                                  "room_id bigint, day date, seq bigint, nickname string, gift_name string")
+    assert rows(writers.gift_log_lines(gifts), "seq", "line") == [(1, "c->Card"), (2, "a->b->Plane")]
