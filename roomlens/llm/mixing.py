@@ -128,3 +128,18 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), block_words: in
     goals = goals.select(F.col("source").alias("_source"), "source_size", "target")
     return placed.join(goals, F.col("source").eqNullSafe(F.col("_source"))).select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("_taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def apply_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), text: str = "text", source: str = "source") -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, with their own columns.
+
+    Of a document that the mix takes in part, the last copy comes with the chance of that part, fixed by its doc_id.
+    Documents without words are left out.
+    """
+    share = mix(docs, weights, text=text, source=source).where("taken > 0")
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) / (1 << 30)
+    times = share.select(F.col("doc_id").alias("_id"), F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("_times")).where("_times > 0")
+    times = times.groupBy("_id").agg(F.max("_times").alias("_times"))  # rows that repeat a doc_id are taken alike
+    names = [F.col(f"`{c}`") for c in docs.columns]
+    rows = docs.select(F.struct(*names).alias("_row"), F.col("doc_id").alias("_doc")).join(times, F.col("_doc").eqNullSafe(F.col("_id")))
+    return rows.select("_row", F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy")).select("_row.*")

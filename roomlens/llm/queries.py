@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomlens.llm import mixing, quality, topk, urls, warc
+from roomlens.llm import fm_index, minhash, mixing, pieces, quality, suffixes, topk, urls, warc, wrappers
 from roomlens.session import new_run_dir
 
 
@@ -38,3 +38,34 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     """Write every page to packaged web archives and list the records read back from them."""
     records = warc.archive(_table(spark, root, "pages"), new_run_dir(spark, "archive"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    texts = wrappers.main_texts(_table(spark, root, "pages"))
+    return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return minhash.near_duplicates(_table(spark, root, "documents"), n=4)
+
+
+def _digest(cut: DataFrame) -> DataFrame:
+    kept = F.array_join(F.array_remove(F.split(F.coalesce("doc.text", F.lit("")), quality.SPACE), ""), " ")
+    return cut.select("doc.doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def repeated_windows(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without 13-word runs of earlier ones."""
+    return _digest(fm_index.drop_repeated_windows(_table(spark, root, "documents").select("doc_id", "text")))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 50 words and more of earlier ones."""
+    return _digest(suffixes.drop_repeated_passages(_table(spark, root, "documents").select("doc_id", "text")))
+
+
+def sentence_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """The SentencePiece tokens of every document."""
+    return pieces.encode(_table(spark, root, "documents").select("doc_id", "text")).select("doc.doc_id", "pieces.*")
