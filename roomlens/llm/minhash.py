@@ -5,8 +5,8 @@ signature coordinate: coordinate k of a set is the least ``PI[place + k]`` over
 of neighbouring cells yields a shingle's part in the whole signature. Documents that agree in a band of the signature are
 compared on their full shingle sets.
 
-Equal sets form one class, and classes are compared with few others: in each bucket with its most central
-member, and only classes that are still apart meet one another.
+Equal sets form one class. A class is first compared with leaders of its buckets, which joins most of a
+group with one comparison for each class; then the classes that are still apart meet one another.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomlens.llm.steps import settled
 from roomlens.llm.words import grams, hashed_words, mix, slices
-from roomlens.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 64, 8  # two sets at 0.8 share no band once in 130,000 times, at 0.85 once in 700 million
 CIRCLE = 1 << 18
+TURNS = 2  # rounds of comparisons with one leader each
+CROWDED = 400  # pairs still apart in a bucket, counted both ways, beyond which rare shingles decide who meets
 _tables: dict[int, np.ndarray] = {}
 
 
@@ -102,8 +104,8 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     Each step takes the smallest root among a node's neighbours and then that root's own root, so chains halve.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    at = nodes.select("node", F.col("node").alias("root")).checkpoint()
+    both = settled(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    at = settled(nodes.select("node", F.col("node").alias("root")))
     while True:
         near = both.join(at.select(F.col("node").alias("b"), "root"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
         step = at.join(near, "node", "left").select("node", "root", F.least("root", F.coalesce("near", "root")).alias("new"))
@@ -111,7 +113,7 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         moved = step.where("new < root").groupBy(F.col("root").alias("node")).agg(F.min("new").alias("pull"))
         step = step.join(moved, "node", "left").select("node", "root", F.least("new", F.coalesce("pull", "new")).alias("new"))
         jump = step.select(F.col("node").alias("new"), F.col("new").alias("far"))
-        step = step.join(jump, "new", "left").select("node", F.least("new", "far").alias("root"), (F.least("new", "far") < F.col("root")).alias("changed")).checkpoint()
+        step = settled(step.join(jump, "new", "left").select("node", F.least("new", "far").alias("root"), (F.least("new", "far") < F.col("root")).alias("changed")))
         at = step.select("node", "root")
         if not step.where("changed").limit(1).count():
             return at
@@ -125,6 +127,40 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return two.where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
 
 
+def _close(percent: int):
+    """Sets of ``n`` and ``m`` shingles can overlap enough."""
+    return (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
+
+
+def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members, with their groups' roots, of buckets that hold more than one group."""
+    placed = members.join(roots.select(F.col("node").alias("set_id"), "root"), "set_id")
+    several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    return placed.join(several, "band", "left_semi")
+
+
+def _remaining(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``set_id``, ``other`` of different groups that may be near-duplicates, from members of shared buckets.
+
+    In a bucket with many such pairs they must also share one of their rarest shingles: sets that overlap by
+    ``percent`` cannot do so without one among the first ``n - ceil(n * percent / 100) + 1`` in any common order.
+    """
+    def meet(rows: DataFrame, key: str) -> DataFrame:
+        other = rows.select(key, F.col("set_id").alias("other"), F.col("n").alias("m"), F.col("root").alias("far"))
+        return rows.join(other, key).where((F.col("set_id") < F.col("other")) & (F.col("root") != F.col("far")) & _close(percent)).select("set_id", "other")
+
+    sizes = placed.groupBy("band", "root").count().groupBy("band").agg((F.pow(F.sum("count"), 2) - F.sum(F.pow("count", 2))).alias("pairs"))
+    crowded = sizes.where(F.col("pairs") > CROWDED).select("band")
+    calm = meet(placed.join(crowded, "band", "left_anti"), "band")
+    some = placed.join(crowded, "band", "left_semi").select("set_id", "n", "root").distinct()
+    spread = sets.join(some, "set_id").select("set_id", "n", "root", F.explode("shingles").alias("shingle"))
+    common = spread.groupBy(F.col("shingle").alias("code")).count()
+    sorted_sets = spread.join(common, F.col("shingle") == F.col("code")).groupBy("set_id", "n", "root").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("rare"))
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    rare = sorted_sets.select("set_id", "n", "root", F.explode(F.slice("rare", F.lit(1), first.cast("int"))).alias("r")).select("set_id", "n", "root", "r.shingle")
+    return calm.unionByName(meet(rare, "shingle"))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicates: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -133,36 +169,36 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     linked with nothing and kept. Rows that repeat a doc_id are judged each by its own text. Rows without a doc_id join
     a group only by a text that a document with a doc_id has too.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = _sketches(docs, n).checkpoint()  # the one pass over all texts
+    rows = settled(_sketches(docs, n))  # the one pass over all texts
     full = rows.where("set_id is not null")
     classes = full.groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     spread = classes.select("set_id", "n", F.explode("bands").alias("band"))
     crowds = spread.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    members = spread.join(crowds, "band").checkpoint()
-    involved = members.groupBy("set_id").agg(F.sum("crowd").alias("centre"), F.first("n").alias("n")).checkpoint()
+    members = settled(spread.join(crowds, "band", "left_semi"))
+    involved = settled(members.select("set_id").distinct())
     one_text = full.join(involved, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(one_text, "doc_id", "left_semi")
-    sets = _sets(texts, n).dropDuplicates(["set_id"]).checkpoint()
+    sets = settled(_sets(texts, n).dropDuplicates(["set_id"]))
 
-    members = members.join(involved.select("set_id", "centre"), "set_id").select("band", "set_id", "n", "centre").checkpoint()
-    close = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
+    # Few comparisons join most of a group: each class meets the leader that most of its buckets have in common, by
+    # another random order each time. Only classes in buckets with several groups go on.
     pair = (F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b"))
-    # First each class meets the most central class of its buckets: of many copies of one text that is the least altered one.
-    hubs = members.groupBy("band").agg(F.max(F.struct("centre", F.col("set_id").alias("other"), F.col("n").alias("m"))).alias("hub"))
-    best = members.join(hubs, "band").where("set_id <> hub.other").select("set_id", "n", "hub.*").where(close) \
-        .groupBy("set_id").agg(F.max(F.struct("centre", "other")).alias("hub")).select("set_id", "hub.other").select(*pair).distinct().checkpoint()
-    links = _confirm(best, sets, percent).checkpoint()
-    roots = components(involved.select(F.col("set_id").alias("node")), links)
-    # Then all classes that share a bucket and are still apart are compared.
-    placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id")
-    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    placed = placed.join(mixed, "band").select("band", "set_id", "n", "root")
-    other = placed.select("band", F.col("set_id").alias("other"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-    apart = placed.join(other, "band").where((F.col("set_id") < F.col("other")) & (F.col("root") != F.col("other_root")) & close).select(*pair).distinct()
-    links = links.unionByName(_confirm(apart.join(best, ["a", "b"], "left_anti"), sets, percent))
+    roots = nodes = involved.select(F.col("set_id").alias("node"), F.col("set_id").alias("root"))
+    links = met = None
+    for turn in range(TURNS):
+        placed = _apart(members, roots)
+        leaders = placed.groupBy("band").agg(F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), F.col("set_id").alias("other"), F.col("n").alias("m"), F.col("root").alias("far"))).alias("lead"))
+        asked = placed.join(leaders, "band").select("set_id", "n", "root", "lead.*").where("root <> far").where(_close(percent)).groupBy("set_id", "other").count()
+        pairs = asked.groupBy("set_id").agg(F.max(F.struct("count", "other")).alias("best")).select("set_id", "best.other").select(*pair).distinct()
+        pairs = settled(pairs.join(met, ["a", "b"], "left_anti") if met else pairs)
+        found = settled(_confirm(pairs, sets, percent))
+        links, met = (links.unionByName(found), met.unionByName(pairs)) if met else (found, pairs)
+        roots = components(nodes, links)
+    # Then all that share a bucket and are still apart are compared.
+    pairs = _remaining(settled(_apart(members, roots)), sets, percent).select(*pair).distinct()
+    links = links.unionByName(_confirm(pairs.join(met, ["a", "b"], "left_anti"), sets, percent))
     # Documents hang on their classes; the smallest doc_id names the group.
-    roots = components(involved.select(F.col("set_id").alias("node")), links).withColumnRenamed("node", "set_id")
+    roots = components(nodes, links).withColumnRenamed("node", "set_id")
     grouped = rows.join(roots, "set_id", "left").withColumn("group", F.coalesce("root", "set_id"))
     first = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     out = grouped.select("doc_id", "n_shingles", "group").join(first, "group", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

@@ -17,8 +17,3 @@ def spark():
 def small(spark):
     """Reads a table of the smallest data set."""
     return lambda name: spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"))
-
-
-# Made-up texts: empty, blank, tied, repeated, very long, and with unusual white space.
-ODD_TEXTS = [None, "", "  \n\t ", "one", "one", "a b c d e a b c d e f", "é\x0bü\x0cA\x1fb\xa0c", "x y\nx y\n\nx y\n z",
-             "Same line here.\n" * 40, "long " * 30000 + "end", "w" * 5000, "a b c d e f g h i j k l m n o p"]

@@ -2,8 +2,8 @@
 
 import random
 
-from conftest import ODD_TEXTS
-from plain import near_components
+import pytest
+from plain import ODD_TEXTS, near_components
 
 from roomlens.llm import minhash
 
@@ -18,13 +18,19 @@ def copies(rng, text, n, share):
         yield " ".join(x)
 
 
-def test_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("crowded", [400, 0])
+def test_groups_match_all_pairs(spark, monkeypatch, crowded):
+    monkeypatch.setattr(minhash, "CROWDED", crowded)
     rng = random.Random(5)
     text = lambda n: " ".join(f"w{rng.randrange(500)}" for _ in range(n))
     docs = list(ODD_TEXTS) + [text(80) for _ in range(60)]
     for size, n, share in ((300, 12, .01), (150, 30, .02), (60, 8, .04), (400, 25, .03), (9, 6, .1)):
         base = text(size)
         docs += [base, base.upper(), *copies(rng, base, n, share)]
+    chain = [text(150)]  # each an altered copy of an earlier one, so that the ends are far apart
+    for _ in range(70):
+        chain += copies(rng, rng.choice(chain[-6:]), 1, .01)
+    docs += chain
     common = text(30)  # a passage that many otherwise different texts share
     docs += [common + " " + text(20) for _ in range(40)]
     rows = list(enumerate(docs))

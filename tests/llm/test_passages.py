@@ -3,8 +3,7 @@
 import random
 
 import pytest
-from conftest import ODD_TEXTS
-from plain import first_passages, words
+from plain import ODD_TEXTS, first_passages, words
 
 from roomlens.llm import fm_index, passages, suffixes
 

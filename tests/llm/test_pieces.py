@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
-from conftest import ODD_TEXTS
+from plain import ODD_TEXTS
 from sentencepiece import sentencepiece_model_pb2 as format
 
 from roomlens.llm import pieces

@@ -1,8 +1,7 @@
 """Quality measures and mixing against plain-Python versions."""
 
 import pytest
-from conftest import ODD_TEXTS
-from plain import base_measures, source_targets, words
+from plain import ODD_TEXTS, base_measures, source_targets, words
 
 from roomlens.llm import mixing, quality
 
