@@ -59,7 +59,7 @@ def month_of(day: str | Column = "day") -> Column:
 
 def strip_unicode(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col(c), rf"^{WHITE}+|{WHITE}+$", "")
+    return F.regexp_replace(col(c), rf"^{WHITE}+|{WHITE}+\z", "")
 
 
 def drop_replacement_chars(c: str | Column) -> Column:
@@ -67,7 +67,7 @@ def drop_replacement_chars(c: str | Column) -> Column:
 
 
 def is_int_text(c: str | Column, signed: bool = True) -> Column:
-    pattern = r"^[+-]?[0-9]+$" if signed else r"^[0-9]+$"
+    pattern = r"^[+-]?[0-9]+\z" if signed else r"^[0-9]+\z"
     return col(c).rlike(pattern)
 
 
@@ -84,7 +84,7 @@ def one_decimal_half_even(c: str | Column) -> Column:
 
 def strip_one_cr(c: str | Column) -> Column:
     """Remove one trailing carriage return (Windows line ends)."""
-    return F.regexp_replace(col(c), "\r$", "")
+    return F.regexp_replace(col(c), "\r\\z", "")
 
 
 _MICROS_PER_DAY = 86_400_000_000

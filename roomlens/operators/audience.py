@@ -181,15 +181,17 @@ RETENTION_DAYS = 7
 def chatter_retention(chat: DataFrame, within_days: int = RETENTION_DAYS) -> DataFrame:
     """Per room and day: chatters, those who chat in the room again within ``within_days``, and the share.
 
+    The share is null on days that the data do not follow for that long.
     Works on distinct (room, uid, day); the window per (room, uid) holds one
     row per active day, so a heavy chatter costs no more than a light one.
     """
     days = chat.select("room_id", "uid", "day").distinct()
     nxt = F.lead("day").over(Window.partitionBy("room_id", "uid").orderBy("day"))
     flagged = days.withColumn("back", nxt.isNotNull() & (F.datediff(nxt, F.col("day")) <= within_days))
-    return (flagged.groupBy("room_id", "day")
-            .agg(F.count(F.lit(1)).alias("chatters"), F.count_if("back").alias("returning"))
-            .withColumn("share", F.col("returning") / F.col("chatters")))
+    per_day = flagged.groupBy("room_id", "day").agg(F.count(F.lit(1)).alias("chatters"), F.count_if("back").alias("returning"))
+    known = F.col("day") <= F.date_sub("_last", within_days)
+    return (per_day.crossJoin(chat.agg(F.max("day").alias("_last")))  # one row
+            .withColumn("share", F.when(known, F.col("returning") / F.col("chatters"))).drop("_last"))
 
 
 def hourly_activity(chat: DataFrame) -> DataFrame:
@@ -201,7 +203,7 @@ def hourly_activity(chat: DataFrame) -> DataFrame:
 
 CHATTER_RETENTION_SQL = """
 SELECT room_id, day, count(*) AS chatters, count(*) FILTER (WHERE back) AS returning,
-       count(*) FILTER (WHERE back) / count(*) AS share
+       CASE WHEN day <= (SELECT max(day) FROM chat_messages) - 7 THEN count(*) FILTER (WHERE back) / count(*) END AS share
 FROM (SELECT room_id, uid, day,
              coalesce(lead(day) OVER (PARTITION BY room_id, uid ORDER BY day) - day <= 7, false) AS back
       FROM (SELECT DISTINCT room_id, uid, day FROM chat_messages))

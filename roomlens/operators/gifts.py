@@ -98,15 +98,15 @@ def gift_combos(gift_events: DataFrame, gap_seconds: int = COMBO_GAP_SECONDS,
     """Combo runs: a sender's gifts of one id, each within ``gap_seconds`` of the previous one.
 
     Gaps and islands over each (room, day, nickname, gift_id) ordered by seq:
-    a run breaks when the time gap exceeds the limit or a timestamp is
-    missing. One row per run of two or more gifts. Window partitions hold one
+    a run breaks when the time gap exceeds the limit either way (a late gift has
+    an earlier time) or a timestamp is missing. One row per run of two or more gifts. Window partitions hold one
     sender's gifts of one kind in a day, however busy the room.
     """
     part = [*keys, "nickname", "gift_id"]
     w = Window.partitionBy(*part).orderBy("seq")
     prev = F.lag("ts").over(w)
     gap = F.unix_micros("ts") - F.unix_micros(prev)
-    new_run = prev.isNull() | F.col("ts").isNull() | (gap > gap_seconds * 1_000_000)
+    new_run = prev.isNull() | F.col("ts").isNull() | (F.abs(gap) > gap_seconds * 1_000_000)
     marked = gift_events.select(*part, "seq", "ts").withColumn("_new", new_run.cast("int"))
     marked = marked.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     runs = marked.groupBy(*part, "_run").agg(
@@ -119,7 +119,7 @@ GIFT_COMBOS_SQL = """
 WITH m AS (
   SELECT room_id, day, nickname, gift_id, seq, ts,
          CASE WHEN lag(ts) OVER w IS NULL OR ts IS NULL
-                   OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 10000000 THEN 1 ELSE 0 END AS new_run
+                   OR abs(epoch_us(ts) - epoch_us(lag(ts) OVER w)) > 10000000 THEN 1 ELSE 0 END AS new_run
   FROM gift_events
   WINDOW w AS (PARTITION BY room_id, day, nickname, gift_id ORDER BY seq)),
 r AS (SELECT *, sum(new_run) OVER (PARTITION BY room_id, day, nickname, gift_id ORDER BY seq

@@ -100,8 +100,7 @@ def daily_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, lexico
 
 def write_daily_report(report: DataFrame, path: str) -> None:
     """Write the report partitioned by room_id and day; a rerun replaces only its own partitions."""
-    report.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    report.write.mode("overwrite").partitionBy("room_id", "day").parquet(path)
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("room_id", "day").parquet(path)
 
 
 def read_daily_report(spark, path: str) -> DataFrame:

@@ -39,7 +39,7 @@ def _bytes_text(c: Column) -> Column:
 
 def utf8_dropping_invalid(latin: Column) -> Column:
     """Bytes (as ISO-8859-1 text) to a string, deleting bytes that are not valid UTF-8."""
-    kept = F.regexp_replace(latin, f"({VALID_UTF8})|.", "$1")
+    kept = F.regexp_replace(latin, f"(?s)({VALID_UTF8})|.", "$1")
     return F.decode(F.encode(kept, "ISO-8859-1"), "UTF-8")
 
 
@@ -49,7 +49,7 @@ def is_utf8(latin: Column) -> Column:
 
 def field(record: Column, key: str) -> Column:
     """Raw (escaped) value of ``key@=value/``; empty when absent."""
-    return F.regexp_extract(record, f"(?:^|/){key}@=([^/]*)(?:/|$)", 1)
+    return F.regexp_extract(record, f"(?:^|/){key}@=([^/]*)(?:/|\\z)", 1)
 
 
 def has_field(record: Column, key: str) -> Column:
@@ -154,7 +154,7 @@ def _chat_check(r: Column) -> tuple[Column, Column]:
         present = present & has_field(r, k)
     numbers = F.lit(True)
     for k in ("uid", "level", "bl"):
-        numbers = numbers & field(r, k).rlike(r"^[+-]?[0-9]+$")
+        numbers = numbers & field(r, k).rlike(r"^[+-]?[0-9]+\z")
     bad = (field(r, "uid").try_cast("bigint").isNull() | field(r, "level").try_cast("int").isNull()
            | field(r, "bl").try_cast("int").isNull() | ~is_utf8(field(r, "bnn")))
     return present, numbers & ~bad

@@ -31,7 +31,7 @@ def parse_responses(room_info: DataFrame) -> DataFrame:
 
 def extract_room_samples(room_info: DataFrame) -> DataFrame:
     """Heat and followers from valid responses, one row per (room_id, fetched_at)."""
-    digits = r"^[0-9]+$"
+    digits = r"^-?[0-9]+\z"
     valid = (parse_responses(room_info.select("room_id", "fetched_at", "body"))
              .filter(F.col("resp.hn").rlike(digits) & F.col("resp.fans_num").rlike(digits))
              .select("room_id", "fetched_at",

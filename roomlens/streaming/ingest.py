@@ -27,6 +27,9 @@ CHAT_COLUMNS = ("room_id", "chunk_id", "rec_no", "day", "uid", "nickname", "leve
                 "badge_level", "color")
 
 
+OPEN_REJECTS = "_open_rejects"
+
+
 def landed_outputs(records: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """Chat rows (with day), tracked gifts and rejects from parsed records."""
     chat = feed.extract_chat(records, with_day=True).select(*CHAT_COLUMNS)
@@ -68,12 +71,9 @@ def start_ingest_stream(spark: SparkSession, landed_dir: str, catalog: DataFrame
         fresh = batch_df.select("chunk_id", "room_id", "recv_ts", "payload")
         chunks = fresh
         if batch_id > 0:
+            # Every batch writes its carry, an empty one too: if it is gone, records are lost and the run must fail.
             prev = f"{carry_root}/batch={batch_id - 1:012d}"
-            try:
-                chunks = bspark.read.schema(CHUNK_SCHEMA).parquet(prev).unionByName(fresh)
-            except Exception as err:  # the previous batch carried nothing
-                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                    raise
+            chunks = bspark.read.schema(CHUNK_SCHEMA).parquet(prev).unionByName(fresh)
         chunks = chunks.cache()
         records = feed.feed_records(chunks)
         new_ids = fresh.select("chunk_id")
@@ -82,8 +82,11 @@ def start_ingest_stream(spark: SparkSession, landed_dir: str, catalog: DataFrame
         done = records.filter(F.col("complete")).join(new_ids.withColumnRenamed("chunk_id", "term_chunk"),
                                                       "term_chunk", "left_semi").cache()
         outs = landed_outputs(done, catalog)
-        outs["rejects"] = outs["rejects"].filter(F.col("reason") != "incomplete")
         _write(outs, out_root, batch_id)
+        # Later chunks may still complete these; the last batch's are the feed's.
+        still_open = feed.rejected_feed_records(records.filter(~F.col("complete")))
+        marker = bspark.range(1).select(*(F.lit(None).cast(t).alias(c) for c, t in still_open.dtypes))  # tells that this batch ran
+        still_open.unionByName(marker).write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{OPEN_REJECTS}/batch={batch_id:012d}")
         feed.open_tail_chunks(chunks).write.mode("overwrite").parquet(f"{carry_root}/batch={batch_id:012d}")
         done.unpersist()
         chunks.unpersist()
@@ -95,6 +98,15 @@ def start_ingest_stream(spark: SparkSession, landed_dir: str, catalog: DataFrame
     return writer.start()
 
 
+def read_stream_rejects(spark: SparkSession, out_root: str) -> DataFrame:
+    """Rejected records of a streaming ingest, those that its last batch left incomplete among them."""
+    schema, root = "source STRING, ref STRING, pos BIGINT, reason STRING, batch BIGINT", out_root.rstrip("/")
+    read = lambda name: spark.read.schema(schema).parquet(f"{root}/{name}")
+    last = read(OPEN_REJECTS).agg(F.max("batch").alias("last"))  # one row
+    still_open = read(OPEN_REJECTS).join(F.broadcast(last), F.col("batch") == F.col("last")).where("reason is not null").drop("last")
+    return read("rejects").unionByName(still_open).drop("batch")
+
+
 def read_landed_chat(spark: SparkSession, out_root: str) -> DataFrame:
     """Read the landed chat table (all batches) with its declared types."""
     schema = ("chunk_id BIGINT, rec_no INT, uid BIGINT, nickname STRING, level INT, text STRING, badge STRING, "

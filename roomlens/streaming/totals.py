@@ -45,7 +45,7 @@ def daily_totals_batch(chat: DataFrame) -> DataFrame:
 
 
 def valid_samples(room_info: DataFrame) -> DataFrame:
-    digits = r"^[0-9]+$"
+    digits = r"^-?[0-9]+\z"
     return (parse_responses(room_info.select("room_id", "fetched_at", "body"))
             .filter(F.col("resp.hn").rlike(digits) & F.col("resp.fans_num").rlike(digits))
             .select("room_id", "fetched_at", F.col("resp.hn").try_cast("bigint").alias("heat"),

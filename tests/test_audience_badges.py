@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomlens.operators import audience, badges, period
 from roomlens.sources import logs
 
-from conftest import rows
+from collected import rows
 
 # Invented chat log lines: uid->nickname->level->text->badge->badge_level.
 CHAT_LINES = [

@@ -6,7 +6,7 @@ import numpy as np
 
 from roomlens.operators import clustering as C
 
-from conftest import rows
+from collected import rows
 
 
 def _features(spark, room_rows):

@@ -10,7 +10,7 @@ from roomlens.operators import clustering
 from roomlens.plans import legacy, reports
 from roomlens.sources import logs, roominfo
 
-from conftest import rows
+from collected import rows
 
 
 def test_read_log_files_keeps_line_numbers(spark, scratch):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from roomlens.sources import feed, logs
 
-from conftest import rows
+from collected import rows
 
 
 def _lines(spark, items):

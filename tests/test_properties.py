@@ -6,7 +6,7 @@ from roomlens.operators import audience, badges, text
 from roomlens.plans import jobs
 from roomlens.sources import tables as t
 
-from conftest import rows
+from collected import rows
 
 
 def _chat(spark, root):

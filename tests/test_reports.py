@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from roomlens.plans import jobs, reports
 from roomlens.sources import tables as t
 
-from conftest import rows
+from collected import rows
 
 
 def test_daily_report_agrees_with_parts(spark, sf001):

@@ -6,7 +6,7 @@ import json
 from roomlens.operators import gifts, room
 from roomlens.sources import roominfo
 
-from conftest import rows
+from collected import rows
 
 D = dt.date(2024, 3, 1)
 

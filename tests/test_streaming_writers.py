@@ -9,7 +9,7 @@ from roomlens.plans import reports
 from roomlens.sources import feed, roominfo, writers
 from roomlens.streaming import ingest, totals
 
-from conftest import rows
+from collected import rows
 
 
 def _land(df, order, dest, slices):
@@ -34,6 +34,8 @@ def test_ingest_stream_restart_equals_batch(spark, sf001, scratch):
     assert got == want
     ingest.ingest_batch(chunks, catalog, f"{scratch}/batch")
     assert rows(ingest.read_landed_chat(spark, f"{scratch}/batch")) == got
+    rejects = rows(ingest.read_stream_rejects(spark, f"{scratch}/out"))
+    assert rejects and rejects == rows(spark.read.parquet(f"{scratch}/batch/rejects"))
     gift_cols = ("room_id", "chunk_id", "rec_no", "day", "gift_id", "nickname", "gift_name")
     streamed = spark.read.option("basePath", f"{scratch}/out/gifts").parquet(f"{scratch}/out/gifts")
     batched = spark.read.parquet(f"{scratch}/batch/gifts")

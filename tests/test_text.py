@@ -10,7 +10,7 @@ import regex
 
 from roomlens.operators import text
 
-from conftest import rows
+from collected import rows
 
 D = dt.date(2024, 3, 1)
 
