@@ -65,7 +65,10 @@ def _repeated_words(words: Column) -> Column:
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Columns ``doc`` (the input row), ``text``, ``words`` and ``measures`` (a struct of longs)."""
+    """Columns ``doc`` (the input row), ``text``, ``words``, ``measures`` (a struct of longs) and ``row``.
+
+    A filter that names ``row`` stays above the measures, so that they are computed once and not again within it.
+    """
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
                        F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     rows = rows.select("doc", "text", F.array_remove(F.split("text", SPACE), "").alias("words"))
@@ -77,7 +80,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
         "n_repeat_words": _let(F.col("words"), _repeated_words),  # bound: a filter on it may be moved below the split
     }
-    return rows.select("*", F.struct(*(c.cast("long").alias(k) for k, c in found.items())).alias("measures"))
+    measures = F.struct(*(c.cast("long").alias(k) for k, c in found.items()))
+    return rows.select("*", measures.alias("measures"), F.monotonically_increasing_id().alias("row"))
 
 
 def base_failed() -> Column:
@@ -118,13 +122,17 @@ def assess(docs: DataFrame, rules: list[Rule] | None = None, text: str = "text",
     repeated five-word windows. A null or empty text has no words and so fails. Repeated rows are judged alike,
     an empty table gives an empty result, and columns of the input keep their names inside ``doc``.
     """
+    return _judged(docs, rules, text, sample_rows).drop("row")
+
+
+def _judged(docs: DataFrame, rules: list[Rule] | None, text: str, sample_rows: int) -> DataFrame:
     rows = measure(docs, text)
     verdict = F.when(base_failed(), False)
     for rule in order_rules(rows, default_rules() if rules is None else rules, sample_rows):
         verdict = verdict.when(rule.rejects, False)
-    return rows.select("doc", "measures", base_failed().alias("base_failed"), verdict.otherwise(True).alias("kept"))
+    return rows.select("doc", "measures", base_failed().alias("base_failed"), verdict.otherwise(True).alias("kept"), "row")
 
 
-def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, text: str = "text", sample_rows: int = 2000) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with their own columns."""
-    return assess(docs, text=text).where("kept").select("doc.*")
+    return _judged(docs, None, text, sample_rows).where("kept and row >= 0").select("doc.*")
