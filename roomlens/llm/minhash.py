@@ -15,7 +15,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomlens.llm.steps import settled
@@ -127,7 +127,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return two.where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
 
 
-def _close(percent: int):
+def _close(percent: int) -> Column:
     """Sets of ``n`` and ``m`` shingles can overlap enough."""
     return (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
 
@@ -139,26 +139,38 @@ def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.join(several, "band", "left_semi")
 
 
+def _meet(rows: DataFrame, key: str, fits: Column) -> DataFrame:
+    """Pairs ``set_id``, ``other`` of different groups that share a ``key`` and meet the condition ``fits``.
+
+    The group that most of a key's rows belong to only meets the others, so its own members never face each other.
+    """
+    count = rows.groupBy(key, "root").count().groupBy(key).agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
+    few = rows.join(count.where("groups > 1").select(key, "main"), key).where("root <> main")
+    other = rows.select(key, F.col("set_id").alias("other"), F.col("n").alias("m"), F.col("root").alias("far"), F.col("at").alias("far_at"))
+    once = (F.col("far") == F.col("main")) | (F.col("set_id") < F.col("other"))
+    pairs = few.join(other, key).where((F.col("root") != F.col("far")) & once & fits)
+    return pairs.select("set_id", "other")
+
+
 def _remaining(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``set_id``, ``other`` of different groups that may be near-duplicates, from members of shared buckets.
 
-    In a bucket with many such pairs they must also share one of their rarest shingles: sets that overlap by
-    ``percent`` cannot do so without one among the first ``n - ceil(n * percent / 100) + 1`` in any common order.
+    In a bucket with many such pairs they must also share a rare shingle. Close sets of ``n`` and ``m`` shingles have
+    at least ``o = percent * (n + m) / (100 + percent)`` in common. So in any common order, here the rarest first, their
+    first common shingle is among the first ``n - o + 1`` of the one and the first ``m - o + 1`` of the other.
     """
-    def meet(rows: DataFrame, key: str) -> DataFrame:
-        other = rows.select(key, F.col("set_id").alias("other"), F.col("n").alias("m"), F.col("root").alias("far"))
-        return rows.join(other, key).where((F.col("set_id") < F.col("other")) & (F.col("root") != F.col("far")) & _close(percent)).select("set_id", "other")
-
     sizes = placed.groupBy("band", "root").count().groupBy("band").agg((F.pow(F.sum("count"), 2) - F.sum(F.pow("count", 2))).alias("pairs"))
     crowded = sizes.where(F.col("pairs") > CROWDED).select("band")
-    calm = meet(placed.join(crowded, "band", "left_anti"), "band")
+    calm = _meet(placed.join(crowded, "band", "left_anti").withColumn("at", F.lit(0)), "band", _close(percent))
     some = placed.join(crowded, "band", "left_semi").select("set_id", "n", "root").distinct()
     spread = sets.join(some, "set_id").select("set_id", "n", "root", F.explode("shingles").alias("shingle"))
     common = spread.groupBy(F.col("shingle").alias("code")).count()
-    sorted_sets = spread.join(common, F.col("shingle") == F.col("code")).groupBy("set_id", "n", "root").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("rare"))
-    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    rare = sorted_sets.select("set_id", "n", "root", F.explode(F.slice("rare", F.lit(1), first.cast("int"))).alias("r")).select("set_id", "n", "root", "r.shingle")
-    return calm.unionByName(meet(rare, "shingle"))
+    ordered = spread.join(common, F.col("shingle") == F.col("code")).groupBy("set_id", "n", "root").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("rare"))
+    most = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1  # for the smallest partner that fits
+    rare = settled(ordered.select("set_id", "n", "root", F.posexplode(F.slice("rare", F.lit(1), most.cast("int"))).alias("at", "r")).select("set_id", "n", "root", "at", "r.shingle"))
+    shared = percent * (F.col("n") + F.col("m"))
+    early = ((F.col("n") - F.col("at")) * (100 + percent) >= shared) & ((F.col("m") - F.col("far_at")) * (100 + percent) >= shared)
+    return calm.unionByName(_meet(rare, "shingle", _close(percent) & early))
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
