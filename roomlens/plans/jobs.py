@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomlens.operators import audience, badges, clustering, gifts, period, room, text
+from roomlens.operators import audience, badges, clustering, community, gifts, period, room, shows, text
 from roomlens.plans import legacy, reports
 from roomlens.session import ensure_checkpoint_dir, new_run_dir
 from roomlens.sources import feed, logs, roominfo, writers
 from roomlens.sources import tables as t
+from roomlens.streaming import delay
 
 _CHAT_COLS = ("room_id", "day", "seq", "uid", "nickname", "level", "text", "badge", "badge_level")
 
@@ -409,6 +410,16 @@ def period_report(spark: SparkSession, root: str) -> DataFrame:
         "peak_heat", "median_heat", "revenue", "top_chatters")
 
 
+def yearly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly totals, months, leaderboard and the top chatter's terms, written per room and year; returns the table."""
+    report = reports.yearly_report(_chat(spark, root, "room_id", "day", "seq", "uid", "nickname", "text"),
+                                   tracked_gifts_of(spark, root), _samples(spark, root), t.gift_prices(spark, root),
+                                   gift_events=_gift_keys(spark, root))
+    out = new_run_dir(spark, "yearly-report")
+    report.write.partitionBy("room_id", "year").parquet(out)
+    return spark.read.parquet(out).withColumns({"room_id": F.col("room_id").cast("bigint"), "year": F.col("year").cast("date")}).select(*report.columns)
+
+
 def room_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Per room: host name, latest counters, tracked gifts and catalogue size."""
     return reports.room_snapshot(t.room_pages(spark, root), t.room_info(spark, root), catalog_of(spark, root))
@@ -563,3 +574,34 @@ def hourly_activity(spark: SparkSession, root: str) -> DataFrame:
 def gift_combos(spark: SparkSession, root: str) -> DataFrame:
     """Combo runs of one sender and gift within ten seconds per room and day."""
     return gifts.gift_combos(t.gift_events(spark, root).select("room_id", "day", "seq", "ts", "gift_id", "nickname"))
+
+
+def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Common chatters of every pair of rooms."""
+    return community.audience_overlap(_chat(spark, root, "room_id", "uid"))
+
+
+def supporter_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per room and chatter, messages written and gifts given."""
+    return community.supporter_profiles(_chat(spark, root, "room_id", "day", "seq", "uid", "nickname"),
+                                        tracked_gifts_of(spark, root), t.gift_prices(spark, root))
+
+
+def _timed_gifts(spark: SparkSession, root: str) -> DataFrame:
+    events = t.gift_events(spark, root).select("room_id", "ts", "gift_id")
+    return gifts.tracked_gifts(events, catalog_of(spark, root), columns=("room_id", "ts", "gift_name"))
+
+
+def show_report(spark: SparkSession, root: str) -> DataFrame:
+    """Chat, audience, counters and revenue of each live show, also across midnight."""
+    return shows.show_report(t.room_samples(spark, root), t.chat(spark, root), _timed_gifts(spark, root), t.gift_prices(spark, root))
+
+
+def highlight_moments(spark: SparkSession, root: str) -> DataFrame:
+    """The five liveliest five-minute moments of each room's day, with their words and gifts."""
+    return shows.highlight_moments(t.chat(spark, root), _timed_gifts(spark, root), t.lexicon(spark, root))
+
+
+def watermark_delay(spark: SparkSession, root: str) -> DataFrame:
+    """The watermark that keeps a wanted share of chat, from how late chat has arrived."""
+    return delay.watermark_delay(t.chat(spark, root).select("seq", "ts"))

@@ -168,6 +168,35 @@ def period_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, price
                       F.coalesce("top_chatters", _empty(TOP_CHATTER_TYPE)).alias("top_chatters"))
 
 
+def yearly_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, prices: DataFrame, gift_events: DataFrame) -> DataFrame:
+    """Yearly totals recomputed from events, the course of the months, the leaderboard and its leader's terms.
+
+    A year gets a row when it has any chat, gift event (tracked or not) or sample.
+    """
+    keys, months = ["room_id", "year"], ["room_id", "year", "month"]
+    chat, tracked, samples, gift_events = (df.withColumns({"year": F.trunc("day", "year"), "month": month_of("day")})
+                                           for df in (chat, tracked, samples, gift_events))
+    volume = lambda by: chat.groupBy(*by).agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("uid").alias("chatters"))
+    revenue = lambda by: gifts.gift_revenue(tracked, prices, by).select(*by, "revenue")
+    none = F.lit(0).cast("bigint")
+    course = _keys_of(months, chat, gift_events, samples).join(volume(months), months, "left").join(revenue(months), months, "left")
+    course = course.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(
+        "month", *[F.coalesce(c, none).alias(c) for c in ("messages", "chatters", "revenue")]))).alias("months"))
+    stats = samples.groupBy(*keys).agg(
+        (F.max_by("followers", "seq") - F.min_by("followers", "seq")).cast("bigint").alias("follower_growth"),
+        F.max("heat").cast("bigint").alias("peak_heat"), F.bround(F.median("heat"), 0).cast("bigint").alias("median_heat"))
+    tops = _array_col(period.period_top_chatters(chat, 10, keys), keys, F.struct("uid", "nickname", "messages"), "top_chatters")
+    terms = text.top_chatter_terms(period.top_chatter_messages(chat, keys=keys), keys=keys).groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("o"), "term", "n", "weight"))).alias("t"))
+    terms = terms.select(*keys, F.transform("t", lambda x: F.struct(x["term"].alias("term"), x["n"].alias("n"), x["weight"].alias("weight"))).alias("top_terms"))
+    out = course
+    for part in (volume(keys), revenue(keys), stats, tops, terms):
+        out = out.join(part, keys, "left")
+    return out.select(*keys, "messages", "chatters", "follower_growth", "peak_heat", "median_heat", F.coalesce("revenue", none).alias("revenue"),
+                      F.coalesce("top_chatters", _empty(TOP_CHATTER_TYPE)).alias("top_chatters"),
+                      F.coalesce("top_terms", _empty("array<struct<term:string,n:bigint,weight:double>>")).alias("top_terms"), "months")
+
+
 def room_snapshot(pages: DataFrame, room_info: DataFrame, catalog: DataFrame, first_n: int = 4) -> DataFrame:
     """Per room: host name, latest counters, the tracked gift names and the catalogue size."""
     hosts = (extract_host_names(pages).filter(F.col("host_name").isNotNull())
