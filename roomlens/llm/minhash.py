@@ -140,13 +140,14 @@ def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _meet(rows: DataFrame, key: str, fits: Column) -> DataFrame:
-    """Pairs ``set_id``, ``other`` of different groups that share a ``key`` and meet the condition ``fits``.
+    """Pairs ``set_id``, ``other`` of different groups that share a ``key`` and meet the condition ``fits``,
+    which may use the ``n`` and ``mark`` of the one, and the ``m`` and ``far_mark`` of the other.
 
     The group that most of a key's rows belong to only meets the others, so its own members never face each other.
     """
     count = rows.groupBy(key, "root").count().groupBy(key).agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
     few = rows.join(count.where("groups > 1").select(key, "main"), key).where("root <> main")
-    other = rows.select(key, F.col("set_id").alias("other"), F.col("n").alias("m"), F.col("root").alias("far"), F.col("at").alias("far_at"))
+    other = rows.select(key, F.col("set_id").alias("other"), F.col("n").alias("m"), F.col("root").alias("far"), F.col("mark").alias("far_mark"))
     once = (F.col("far") == F.col("main")) | (F.col("set_id") < F.col("other"))
     pairs = few.join(other, key).where((F.col("root") != F.col("far")) & once & fits)
     return pairs.select("set_id", "other")
@@ -155,21 +156,22 @@ def _meet(rows: DataFrame, key: str, fits: Column) -> DataFrame:
 def _remaining(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``set_id``, ``other`` of different groups that may be near-duplicates, from members of shared buckets.
 
-    In a bucket with many such pairs they must also share a rare shingle. Close sets of ``n`` and ``m`` shingles have
+    Sets from buckets with many such pairs must also share a rare shingle with each other. Close sets of ``n`` and ``m`` shingles have
     at least ``o = percent * (n + m) / (100 + percent)`` in common. So in any common order, here the rarest first, their
     first common shingle is among the first ``n - o + 1`` of the one and the first ``m - o + 1`` of the other.
     """
     sizes = placed.groupBy("band", "root").count().groupBy("band").agg((F.pow(F.sum("count"), 2) - F.sum(F.pow("count", 2))).alias("pairs"))
     crowded = sizes.where(F.col("pairs") > CROWDED).select("band")
-    calm = _meet(placed.join(crowded, "band", "left_anti").withColumn("at", F.lit(0)), "band", _close(percent))
-    some = placed.join(crowded, "band", "left_semi").select("set_id", "n", "root").distinct()
+    some = settled(placed.join(crowded, "band", "left_semi").select("set_id", "n", "root").distinct())
+    marked = placed.join(crowded, "band", "left_anti").join(some.select("set_id", F.lit(True).alias("busy")), "set_id", "left").withColumn("mark", F.col("busy").isNotNull())
+    calm = _meet(marked, "band", _close(percent) & ~(F.col("mark") & F.col("far_mark")))
     spread = sets.join(some, "set_id").select("set_id", "n", "root", F.explode("shingles").alias("shingle"))
     common = spread.groupBy(F.col("shingle").alias("code")).count()
     ordered = spread.join(common, F.col("shingle") == F.col("code")).groupBy("set_id", "n", "root").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("rare"))
     most = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1  # for the smallest partner that fits
-    rare = settled(ordered.select("set_id", "n", "root", F.posexplode(F.slice("rare", F.lit(1), most.cast("int"))).alias("at", "r")).select("set_id", "n", "root", "at", "r.shingle"))
+    rare = settled(ordered.select("set_id", "n", "root", F.posexplode(F.slice("rare", F.lit(1), most.cast("int"))).alias("mark", "r")).select("set_id", "n", "root", "mark", "r.shingle"))
     shared = percent * (F.col("n") + F.col("m"))
-    early = ((F.col("n") - F.col("at")) * (100 + percent) >= shared) & ((F.col("m") - F.col("far_at")) * (100 + percent) >= shared)
+    early = ((F.col("n") - F.col("mark")) * (100 + percent) >= shared) & ((F.col("m") - F.col("far_mark")) * (100 + percent) >= shared)
     return calm.unionByName(_meet(rare, "shingle", _close(percent) & early))
 
 
