@@ -36,25 +36,49 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 LISTS = set("ul ol menu dl table tbody thead tfoot".split())
 
 
+class _Element:
+    """An open element and what the page says about it."""
+
+    __slots__ = ("tag", "path", "hidden", "within", "doubt")
+
+    def __init__(self, tag: str, path: tuple[str, ...], hidden: bool, within: bool, doubt: int):
+        self.tag, self.path, self.hidden, self.within, self.doubt = tag, path, hidden, within, doubt
+
+
 class _Reader(HTMLParser):
-    """Collects the text blocks of a page, each with the elements around it."""
+    """Collects the text blocks of a page, each with the elements around it.
+
+    Whether an element named like a menu or an advert is one shows only when all of the page is read: such words also
+    name the layout around the content.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool]] = []  # tag, name in paths, hidden
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.stack: list[_Element] = []
+        self.open: dict[str, int] = {}
+        self.found: list[tuple[tuple[str, ...], str, int]] = []
+        # Doubtful elements in order: the one around it, whether it holds an article or main, and characters of text. The first is the page.
+        self.doubts: list[list[int]] = [[0, 1, 0]]
         self.text: list[str] = []
+        self.named = False  # the page has an article or main
+        self.articles = 0
 
     def flush(self) -> None:
         if self.text:
             words = " ".join("".join(self.text).split())
             if words:
-                self.blocks.append((tuple(s[1] for s in self.stack if s[0] in BLOCKS), words))
+                top = self.stack[-1] if self.stack else None
+                self.found.append((top.path if top else (), words, top.doubt if top else 0))
             self.text = []
 
+    def _cut(self, depth: int) -> None:
+        for e in self.stack[depth:]:
+            self.open[e.tag] -= 1
+        del self.stack[depth:]
+
     def _pop_to(self, depth: int) -> None:
         self.flush()
-        del self.stack[depth:]
+        self._cut(depth)
 
     def handle_starttag(self, tag: str, attrs) -> None:
         if tag == "br":
@@ -66,31 +90,59 @@ class _Reader(HTMLParser):
         if tag in BLOCKS:
             self.flush()
             ends = CLOSES.get(tag, ())
-            for k in range(len(self.stack) - 1, -1, -1):  # what this element ends by beginning
-                if self.stack[k][0] == "p" or self.stack[k][0] in ends:
-                    self._pop_to(k)
-                    if not ends:
+            if any(self.open.get(t) for t in ("p", *ends)):
+                for k in range(len(self.stack) - 1, -1, -1):  # what this element ends by beginning
+                    if self.stack[k].tag == "p" or self.stack[k].tag in ends:
+                        self._pop_to(k)
+                        if not ends:
+                            break
+                    elif self.stack[k].tag in LISTS or not ends:
                         break
-                elif self.stack[k][0] in LISTS or self.stack[k][0] not in ("p", *ends) and not ends:
-                    break
         if len(self.stack) >= DEEPEST:
             return
         said = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")} if attrs else {}
         names = set(re.split(r"[^a-z0-9]+", f"{said.get('class', '')} {said.get('id', '')}"))
-        inside = any(s[0] in HOLDERS for s in self.stack)
-        hidden = bool(self.stack and self.stack[-1][2]) or tag in NOT_TEXT or tag == "header" and not inside or said.get("role") in ROLES \
-            or "hidden" in said or said.get("aria-hidden") == "true" or bool(names & NOT_CONTENT) and tag not in ("html", "body", "main")
-        self.stack.append((tag, f"{tag}.{said['class']}" if said.get("class") else tag, hidden))
+        above = self.stack[-1] if self.stack else _Element("", (), False, False, 0)
+        hidden = above.hidden or tag in NOT_TEXT or tag == "header" and not above.within or said.get("role") in ROLES \
+            or "hidden" in said or said.get("aria-hidden") == "true"
+        path = above.path
+        if tag in BLOCKS:
+            path = (*path, f"{tag}.{said['class']}" if said.get("class") else tag)
+        element = _Element(tag, path, hidden, above.within or tag in HOLDERS, above.doubt)
+        doubtful = bool(names & NOT_CONTENT) and tag not in ("html", "body", "main")
+        if tag in HOLDERS and not hidden:
+            # Comments are often articles too, but they say so and follow the page's own.
+            if not doubtful or not self.articles and not above.doubt:
+                doubtful, self.named = False, True
+                self.doubts[above.doubt][1] = 1
+            self.articles += 1
+        if doubtful and not hidden:
+            element.doubt = len(self.doubts)
+            self.doubts.append([above.doubt, 0, 0])
+        self.stack.append(element)
+        self.open[tag] = self.open.get(tag, 0) + 1
 
     def handle_endtag(self, tag: str) -> None:
-        for k in range(len(self.stack) - 1, -1, -1):
-            if self.stack[k][0] == tag:
-                return self._pop_to(k) if tag in BLOCKS else self.stack.__delitem__(slice(k, None))
+        if self.open.get(tag):
+            k = next(k for k in range(len(self.stack) - 1, -1, -1) if self.stack[k].tag == tag)
+            self._pop_to(k) if tag in BLOCKS else self._cut(k)
 
     def handle_data(self, data: str) -> None:
-        if not (self.stack and self.stack[-1][2]):
+        if not (self.stack and self.stack[-1].hidden):
             self.text.append(data)
 
+    def blocks(self) -> list[tuple[tuple[str, ...], str]]:
+        """The blocks outside of doubtful elements, but for those that hold an article or main, or most text of a page that has neither."""
+        for _, text, k in self.found:
+            self.doubts[k][2] += len(text)
+        for around, holds, size in self.doubts[:0:-1]:
+            self.doubts[around][1] |= holds
+            self.doubts[around][2] += size
+        shown = [True]
+        for around, holds, size in self.doubts[1:]:
+            shown.append(shown[around] and bool(holds or not self.named and 2 * size > self.doubts[0][2]))
+        return [(path, text) for path, text, k in self.found if shown[k]]
+
 
 def read_blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
     """The text blocks of a page outside of menus, adverts and the like, each with the path of elements to it."""
@@ -98,7 +150,7 @@ def read_blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
     reader.feed(html or "")
     reader.close()
     reader.flush()
-    return reader.blocks
+    return reader.blocks()
 
 
 def as_tree(blocks) -> list:

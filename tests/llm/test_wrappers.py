@@ -16,6 +16,14 @@ def test_articles_and_broken_markup():
     assert wrappers.extract("<div>" * 3000 + "deep", None) == "deep"
 
 
+def test_layout_named_like_a_sidebar_keeps_its_content():
+    text = lambda html: wrappers.extract(html, None)
+    assert text('<div class="content-sidebar-wrap"><main><p>One</main><div class="sidebar">no</div></div>') == "One"
+    assert text('<div class="has-sidebar"><p>One two three</p><div class="ad">no</div></div><div id="share">no</div>') == "One two three"
+    assert text('<article class="post category-social"><p>One</article><div id="comments"><article class="comment">long, long answer</article></div>') == "One"
+    assert text('<article><p>One</article><div class="ad">more text than the article has</div>') == "One"
+
+
 def test_constant_nodes_are_template():
     bodies = [f"<div class=x><p>Welcome to our pages</p><div class=y><h2>Title {i}</h2>" + "".join(f"<p>Text {i} {k} " + "word " * 20 + "</p>" for k in range(i % 4 + 1)) + "</div><p>All rights reserved</p></div>" for i in range(12)]
     pages = [page(i, b) for i, b in enumerate(bodies)]
