@@ -22,7 +22,7 @@ from roomlens.session import new_run_dir
 SAMPLE = 12  # pages of a host that are aligned, those with the least hashes
 SURE = 8  # so many pages must agree before a text counts as the template's
 LARGEST = 200_000  # characters of a page that is aligned; longer ones are only read
-DEEPEST = 100
+DEEPEST = 100  # names in a path; what lies deeper shares the path of the last
 
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html "
              "legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
@@ -30,6 +30,7 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 NOT_TEXT = set("head title script style noscript template nav aside footer form button select textarea option dialog menu iframe object svg math canvas audio video".split())
 NOT_CONTENT = set("ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar "
                   "navigation newsletter notice notices popup promo promoted promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+IN_HEAD = set("html head title script style noscript template base link meta".split())
 ROLES = set("navigation banner contentinfo complementary search form menu menubar dialog alert".split())
 HOLDERS = {"article", "main"}
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -80,7 +81,13 @@ class _Reader(HTMLParser):
         self.flush()
         self._cut(depth)
 
+    def _end_head(self) -> None:
+        if self.open.get("head"):
+            self._pop_to(next(k for k, e in enumerate(self.stack) if e.tag == "head"))
+
     def handle_starttag(self, tag: str, attrs) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.stack and self.stack[-1].tag == "head":
+            self._end_head()
         if tag == "br":
             self.text.append(" ")
         if tag not in BLOCKS and tag not in NOT_TEXT or tag == "hr":
@@ -98,15 +105,13 @@ class _Reader(HTMLParser):
                             break
                     elif self.stack[k].tag in LISTS or not ends:
                         break
-        if len(self.stack) >= DEEPEST:
-            return
         said = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")} if attrs else {}
         names = set(re.split(r"[^a-z0-9]+", f"{said.get('class', '')} {said.get('id', '')}"))
         above = self.stack[-1] if self.stack else _Element("", (), False, False, 0)
         hidden = above.hidden or tag in NOT_TEXT or tag == "header" and not above.within or said.get("role") in ROLES \
             or "hidden" in said or said.get("aria-hidden") == "true"
         path = above.path
-        if tag in BLOCKS:
+        if tag in BLOCKS and len(path) < DEEPEST:
             path = (*path, f"{tag}.{said['class']}" if said.get("class") else tag)
         element = _Element(tag, path, hidden, above.within or tag in HOLDERS, above.doubt)
         doubtful = bool(names & NOT_CONTENT) and tag not in ("html", "body", "main")
@@ -128,6 +133,8 @@ class _Reader(HTMLParser):
             self._pop_to(k) if tag in BLOCKS else self._cut(k)
 
     def handle_data(self, data: str) -> None:
+        if self.stack and self.stack[-1].tag == "head" and data.strip():
+            self._end_head()
         if not (self.stack and self.stack[-1].hidden):
             self.text.append(data)
 

@@ -24,6 +24,16 @@ def test_layout_named_like_a_sidebar_keeps_its_content():
     assert text('<article><p>One</article><div class="ad">more text than the article has</div>') == "One"
 
 
+def test_head_ends_where_the_body_begins():
+    for rest in ("<body><p>One", "<p>One", "One", "<span>One</span>"):
+        assert wrappers.extract("<html><head><title>T</title><script>x</script>" + rest, None) == "One"
+
+
+def test_hidden_parts_stay_hidden_at_any_depth():
+    deep = "<div>" * 150 + "<script>no</script><nav>no</nav><p>One</p><div class=ad>no</div><footer>no</footer>"
+    assert wrappers.extract("<article>" + deep, None) == "One"
+
+
 def test_constant_nodes_are_template():
     bodies = [f"<div class=x><p>Welcome to our pages</p><div class=y><h2>Title {i}</h2>" + "".join(f"<p>Text {i} {k} " + "word " * 20 + "</p>" for k in range(i % 4 + 1)) + "</div><p>All rights reserved</p></div>" for i in range(12)]
     pages = [page(i, b) for i, b in enumerate(bodies)]
