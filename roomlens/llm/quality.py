@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+# All but the letters of scripts that put no spaces between words; a word has about two of them.
+UNSPACED = r"[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]+"
 
 
 @dataclass(frozen=True)
@@ -27,16 +29,23 @@ class Rule:
 
 
 def default_rules() -> list[Rule]:
-    """Limits that running prose in any language keeps and tables, shouting and markup debris do not."""
+    """Limits that running prose in any language keeps and tables, shouting and markup debris do not.
+
+    What is dear to measure comes second in a condition, so that only texts that fail the first part pay for it.
+    """
     m = F.col("measures")
-    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    count = lambda others: F.length(F.regexp_replace("text", others, ""))
+    unspaced = count(UNSPACED)
+    once = F.array_join(F.array_distinct(F.split("text", "\n")), "\n")
+    words_once = F.size(F.array_remove(F.split(once, SPACE), ""))
+    with_letters = F.size(F.filter("words", lambda w: w.rlike(r"\p{L}")))
     return [
-        Rule("word_length", ~(m["word_chars"] / m["n_words"]).between(2.5, 12)),
-        Rule("symbols", m["n_symbols"] > 0.1 * m["n_words"]),
-        Rule("repeated_lines", m["n_dup_lines"] > 0.3 * F.size(F.split("text", "\n"))),
+        Rule("word_length", ~(m["word_chars"] / m["n_words"]).between(2.5, 12) & (unspaced < 0.2 * m["word_chars"])),
+        Rule("symbols", (m["n_symbols"] > 0.1 * m["n_words"]) & (m["n_symbols"] > 0.1 * (m["n_words"] + unspaced / 2))),
+        Rule("repeated_lines", (m["n_dup_lines"] > 0) & (m["n_words"] - words_once > 0.3 * m["n_words"])),
         Rule("few_distinct_words", F.size(F.array_distinct("words")) < F.sqrt(m["n_words"])),
-        Rule("capitals", F.length(F.regexp_replace("text", r"\P{Lu}+", "")) > 0.3 * letters),
-        Rule("no_letters", letters < 0.6 * m["word_chars"]),
+        Rule("capitals", count(r"\P{Lu}+") > 0.3 * count(r"\P{L}+")),
+        Rule("no_letters", (count(r"[^\p{L}\p{M}]+") < 0.6 * m["word_chars"]) & (with_letters < 0.5 * m["n_words"])),
     ]
 
 

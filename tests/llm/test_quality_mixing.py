@@ -31,6 +31,24 @@ def test_labelled_good_documents_stay_and_bad_ones_go(spark, small):
     assert sum(good) >= 0.98 * len(good) and sum(bad) <= 0.1 * len(bad)
 
 
+def test_clean_prose_of_any_script_stays(spark):
+    # made-up texts, also the numbers in them
+    clean = {
+        "short line twice": "Chapter one.\nChapter one.\n" + " ".join(f"word{chr(97 + i)} and{chr(98 + i)}" for i in range(20)),
+        "numbers": "Call +1 (555) 010-0199 or +1 (555) 010-0142 before 2024-01-31 with order 4400000000000017 at hand, please.",
+        "Chinese": "\n".join(f"今天天气很好，我们第{i}次去公园散步，然后回家吃饭，晚上再看一本关于历史的新书，大约用了{i}%的时间。" for i in range(12)),
+        "Thai": " ".join(f"วันนี้อากาศดีมากเราไปเดินเล่นที่สวนสาธารณะครั้งที่{i}" for i in range(12)),
+        "Hindi": "हिन्दी में लिखी हुई किताबें पढ़ने की मेरी पुरानी इच्छा थी, इसलिए मैंने दिल्ली में पुस्तकें खरीदीं।",
+    }
+    junk = {
+        "lines": "\n".join(f"buy it now\nitem{chr(97 + i)}" for i in range(10)),
+        "table": " ".join(f"{i}.{i * 7} {i * 31}" for i in range(100, 130)),
+        "long": " ".join("abcdefghijklmnop" + chr(97 + i) for i in range(20)),
+    }
+    df = spark.createDataFrame([*clean.items(), *junk.items()], "name string, text string")
+    assert {r.doc["name"] for r in quality.assess(df).where("kept").collect()} == set(clean)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality.assess(none).count() == 0 and mixing.mix(none).count() == 0
