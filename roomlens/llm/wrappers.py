@@ -3,7 +3,7 @@
 Pages of one host come from one template. Some pages of each host are aligned by simple tree matching; nodes that are the
 same on all of them belong to the template, slots that vary hold content. The wrapper of a host names
 the element that holds the content and the template's own texts inside it, and is applied to all its pages. Parts that say what they
-are (menus, adverts, forms, comments and the like) are never content.
+are (menus, adverts, forms, comments and the like) are not content, unless they are the layout around it.
 """
 
 from __future__ import annotations
