@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomlens.llm import fm_index, minhash, mixing, pieces, quality, suffixes, topk, urls, warc, wrappers
+from roomlens.llm import fm_index, minhash, mixing, pieces, quality, suffixes, token_counts, topk, urls, warc, wrappers
 from roomlens.session import new_run_dir
 
 
@@ -69,3 +69,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, root: str) -> DataFrame:
     """The SentencePiece tokens of every document."""
     return pieces.encode(_table(spark, root, "documents").select("doc_id", "text")).select("doc.doc_id", "pieces.*")
+
+
+def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is over 4,096 tokens."""
+    return token_counts.count_tokens(_table(spark, root, "documents").select("doc_id", "text")).select("doc.doc_id", "tokens.*")
