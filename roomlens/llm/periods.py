@@ -129,15 +129,15 @@ def find_runs(words: np.ndarray, rows: np.ndarray) -> Runs:
         at, gap, over = _seeds(marks, value, scale)
         if len(over):
             crowded[np.searchsorted(rows, places[over], "right") - 1] = True
+        open_still = ~crowded[np.searchsorted(rows, places[at], "right") - 1]
+        at, gap = at[open_still], gap[open_still]
         if len(at):
             extend = _Extender(some)
             before, after = extend.agree(at, at + gap, False), extend.agree(at, at + gap, True)
-            start, length = places[at - before], before + after + gap
-            long = length >= 2 * gap
-            start, length, gap = np.unique(np.stack([start[long], length[long], gap[long]]), axis=1)
-            wrong = ~_same_throughout(words, start, length, gap)  # stretches with equal hashes that differ
-            crowded[np.searchsorted(rows, start[wrong], "right") - 1] = True
-            found.append((start, length, gap))
+            runs = Runs.of(places[at - before], before + after + gap, gap)
+            wrong = ~_same_throughout(words, runs.start, runs.length, runs.period)  # stretches with equal hashes that differ
+            crowded[np.searchsorted(rows, runs.start[wrong], "right") - 1] = True
+            found.append((runs.start, runs.length, runs.period))
         scale *= 2
     start, length, period = (np.concatenate(x) for x in zip(*found))
     if crowded.any():
