@@ -25,8 +25,9 @@ from roomlens.llm.words import mix, slices
 MARK = "▁"  # stands for a space
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 TOGETHER = 4096  # words of one length encoded at once
-LONG = 64  # longer words are merged one by one, with a heap
-REMEMBERED = 1_000_000  # distinct words whose pieces a task keeps
+LONG = 64  # longer words are merged one by one, with a heap, and not remembered
+REMEMBERED = 300_000  # distinct words of at most that length whose pieces a task keeps, some 80 MB
+AT_ONCE = 2 << 20  # bytes of text that are split into words at once
 UNKNOWN = -1e9
 
 
@@ -189,10 +190,11 @@ class Model:
             return [self.ids[part]]
         return [self.bytes_at[b] for b in part.encode()] if self.bytes_at else [self.unknown]
 
-    def _learn(self, words: set[str]) -> None:
+    def _encoded(self, words: set[str]) -> dict[str, list[int]]:
         by_length: dict[int, list[str]] = {}
         for w in words:
             by_length.setdefault(len(w), []).append(w)
+        out: dict[str, list[int]] = {}
         for n, same in by_length.items():
             for k in range(0, len(same), TOGETHER):
                 some = same[k: k + TOGETHER]
@@ -200,7 +202,8 @@ class Model:
                     ids = map(self._merged_alone if self.bpe else self._best_path_alone, some)
                 else:
                     ids = self._merged(some, n) if self.bpe else self._best_paths(some, n)
-                self.known.update(zip(some, ids))
+                out.update(zip(some, ids))
+        return out
 
     def _best_path_alone(self, word: str) -> list[int]:
         """As ``_best_paths`` for one long word."""
@@ -221,9 +224,11 @@ class Model:
         split = [self.words.findall((MARK if self.dummy_prefix else "") + t.replace(" ", MARK)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self._learn({w for s in split for w in s if w not in self.known})
-        known = self.known
-        return [None if t is None else np.array(list(chain.from_iterable(map(known.__getitem__, s))), np.int32) for t, s in zip(texts, split)]
+        new = self._encoded({w for s in split for w in s if w not in self.known})
+        long = {w: new[w] for w in new if len(w) > LONG}
+        self.known.update((w, new[w]) for w in new if w not in long)
+        of = (lambda w: long.get(w) or self.known[w]) if long else self.known.__getitem__
+        return [None if t is None else np.array(list(chain.from_iterable(map(of, s))), np.int32) for t, s in zip(texts, split)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece numbers; bytes that are no UTF-8 become replacement characters."""
@@ -247,7 +252,7 @@ def encode(docs: DataFrame, model_file: str | None = None, text: str = "text") -
     def run(texts: pa.Array) -> pa.Array:
         model, parts = shared.value, []
         kind = pa.struct([("tokens", pa.list_(pa.int32())), ("n_tokens", pa.int64()), ("round_trip", pa.bool_())])
-        for part in slices(pa.record_batch([texts], ["text"]), "text"):
+        for part in slices(pa.record_batch([texts], ["text"]), "text", AT_ONCE):
             some = part.column("text").to_pylist()
             ids = model.encode(some)
             same = [i is not None and model.decode(i) == t for i, t in zip(ids, some)]

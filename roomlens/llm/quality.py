@@ -98,15 +98,16 @@ def base_failed() -> Column:
     return (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
 
 
-def order_rules(rows: DataFrame, rules: list[Rule], sample_rows: int, seed: int = 7) -> list[Rule]:
+def order_rules(docs: DataFrame, rules: list[Rule], text: str, sample_rows: int, seed: int = 7) -> list[Rule]:
     """Sort ``rules`` by the share they reject for each second, measured on a random sample.
 
-    ``rows`` are measured texts. The sample holds about ``sample_rows`` texts whatever the table's size.
+    The sample holds about ``sample_rows`` texts whatever the table's size, and only these are measured for it.
     """
-    total = rows.count()
+    total = docs.count()
     if not total:
         return rules
-    sample = rows.sample(fraction=min(1.0, sample_rows / total), seed=seed).where(~base_failed()).persist()
+    drawn = docs.select(F.col(f"`{text}`").alias("text")).sample(fraction=min(1.0, sample_rows / total), seed=seed)
+    sample = measure(drawn).where(~base_failed()).persist()
     try:
         def timed(column: Column) -> tuple[float, float]:
             began = time.perf_counter()
@@ -137,7 +138,7 @@ def assess(docs: DataFrame, rules: list[Rule] | None = None, text: str = "text",
 def _judged(docs: DataFrame, rules: list[Rule] | None, text: str, sample_rows: int) -> DataFrame:
     rows = measure(docs, text)
     verdict = F.when(base_failed(), False)
-    for rule in order_rules(rows, default_rules() if rules is None else rules, sample_rows):
+    for rule in order_rules(docs, default_rules() if rules is None else rules, text, sample_rows):
         verdict = verdict.when(rule.rejects, False)
     return rows.select("doc", "measures", base_failed().alias("base_failed"), verdict.otherwise(True).alias("kept"), "row")
 

@@ -174,7 +174,7 @@ def count_tokens(docs: DataFrame, budget: int = 4096, model_file: str | None = N
 
     def run(texts: pa.Array) -> pa.Array:
         parts = []
-        for part in slices(pa.record_batch([texts], ["text"]), "text"):
+        for part in slices(pa.record_batch([texts], ["text"]), "text", 4 << 20):
             some = [t or "" for t in part.column("text").to_pylist()]
             total, fitting = zip(*counter().measure(some, budget))
             columns = [[len(t.encode()) for t in some], total, [n > budget for n in total], fitting]
