@@ -12,6 +12,7 @@ group with one comparison for each class; then the classes that are still apart
 from __future__ import annotations
 
 from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from roomlens.llm.words import grams, hashed_words, mix, slices
 
 BANDS, ROWS = 64, 8  # two sets at 0.8 share no band once in 130,000 times, at 0.85 once in 700 million
 CIRCLE = 1 << 18
-TURNS = 2  # rounds of comparisons with one leader each
+FRUITFUL = 5  # one in so many comparisons with leaders must join two groups for another round
+LONGS = 8  # 64-bit numbers in a set's bits
 CROWDED = 400  # pairs still apart in a bucket, counted both ways, beyond which rare shingles decide who meets
 _tables: dict[int, np.ndarray] = {}
 
@@ -88,15 +90,19 @@ def _sketches(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, n: int) -> DataFrame:
-    """``set_id`` and the set itself of each text."""
+    """``set_id``, the set itself and its ``bits`` for each text: the places, out of ``64 * LONGS``, on which its shingles fall."""
     def build(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = [s for s in shingle_sets(part.column("text"), n) if len(s)]
-                yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                                                 ["set_id", "shingles"])
+                bits = np.zeros((len(sets), 64 * LONGS), bool)
+                for k, s in enumerate(sets):
+                    bits[k, (mix(s) >> np.uint64(17)).astype(np.int64) % (64 * LONGS)] = True
+                packed = np.packbits(bits, axis=1).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                                                  pa.array(list(packed), pa.list_(pa.int64()))], ["set_id", "shingles", "bits"])
 
-    return docs.select("text").mapInArrow(build, "set_id long, shingles array<long>")
+    return docs.select("text").mapInArrow(build, "set_id long, shingles array<long>, bits array<long>")
 
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -132,6 +138,12 @@ def _close(percent: int) -> Column:
     return (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
 
 
+def _may_overlap(percent: int) -> Column:
+    """The bits of two sets allow for enough overlap: each place that only the first has stands for a shingle that the other lacks."""
+    only = sum((F.bit_count(F.col("bits")[k].bitwiseAND(F.bitwise_not(F.col("far_bits")[k]))) for k in range(LONGS)), F.lit(0))
+    return (F.col("n") - only) * (100 + percent) >= percent * (F.col("n") + F.col("m"))
+
+
 def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members, with their groups' roots, of buckets that hold more than one group."""
     placed = members.join(roots.select(F.col("node").alias("set_id"), "root"), "set_id")
@@ -141,13 +153,13 @@ def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _meet(rows: DataFrame, key: str, fits: Column) -> DataFrame:
     """Pairs ``set_id``, ``other`` of different groups that share a ``key`` and meet the condition ``fits``,
-    which may use the ``n`` and ``mark`` of the one, and the ``m`` and ``far_mark`` of the other.
+    which may use the ``n``, ``mark`` and ``bits`` of the one, and the ``m``, ``far_mark`` and ``far_bits`` of the other.
 
     The group that most of a key's rows belong to only meets the others, so its own members never face each other.
     """
     count = rows.groupBy(key, "root").count().groupBy(key).agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
     few = rows.join(count.where("groups > 1").select(key, "main"), key).where("root <> main")
-    other = rows.select(key, F.col("set_id").alias("other"), F.col("n").alias("m"), F.col("root").alias("far"), F.col("mark").alias("far_mark"))
+    other = rows.select(key, F.col("set_id").alias("other"), F.col("n").alias("m"), F.col("root").alias("far"), F.col("mark").alias("far_mark"), F.col("bits").alias("far_bits"))
     once = (F.col("far") == F.col("main")) | (F.col("set_id") < F.col("other"))
     pairs = few.join(other, key).where((F.col("root") != F.col("far")) & once & fits)
     return pairs.select("set_id", "other")
@@ -160,19 +172,20 @@ def _remaining(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     at least ``o = percent * (n + m) / (100 + percent)`` in common. So in any common order, here the rarest first, their
     first common shingle is among the first ``n - o + 1`` of the one and the first ``m - o + 1`` of the other.
     """
+    placed = placed.join(sets.select("set_id", "bits"), "set_id")
     sizes = placed.groupBy("band", "root").count().groupBy("band").agg((F.pow(F.sum("count"), 2) - F.sum(F.pow("count", 2))).alias("pairs"))
     crowded = sizes.where(F.col("pairs") > CROWDED).select("band")
     some = settled(placed.join(crowded, "band", "left_semi").select("set_id", "n", "root").distinct())
     marked = placed.join(crowded, "band", "left_anti").join(some.select("set_id", F.lit(True).alias("busy")), "set_id", "left").withColumn("mark", F.col("busy").isNotNull())
-    calm = _meet(marked, "band", _close(percent) & ~(F.col("mark") & F.col("far_mark")))
+    calm = _meet(marked, "band", _close(percent) & ~(F.col("mark") & F.col("far_mark")) & _may_overlap(percent))
     spread = sets.join(some, "set_id").select("set_id", "n", "root", F.explode("shingles").alias("shingle"))
     common = spread.groupBy(F.col("shingle").alias("code")).count()
     ordered = spread.join(common, F.col("shingle") == F.col("code")).groupBy("set_id", "n", "root").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("rare"))
     most = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1  # for the smallest partner that fits
-    rare = settled(ordered.select("set_id", "n", "root", F.posexplode(F.slice("rare", F.lit(1), most.cast("int"))).alias("mark", "r")).select("set_id", "n", "root", "mark", "r.shingle"))
+    rare = settled(ordered.select("set_id", "n", "root", F.posexplode(F.slice("rare", F.lit(1), most.cast("int"))).alias("mark", "r")).select("set_id", "n", "root", "mark", "r.shingle").join(sets.select("set_id", "bits"), "set_id"))
     shared = percent * (F.col("n") + F.col("m"))
     early = ((F.col("n") - F.col("mark")) * (100 + percent) >= shared) & ((F.col("m") - F.col("far_mark")) * (100 + percent) >= shared)
-    return calm.unionByName(_meet(rare, "shingle", _close(percent) & early))
+    return calm.unionByName(_meet(rare, "shingle", _close(percent) & early & _may_overlap(percent)))
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -188,26 +201,31 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     classes = full.groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     spread = classes.select("set_id", "n", F.explode("bands").alias("band"))
     crowds = spread.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    members = settled(spread.join(crowds, "band", "left_semi"))
+    # the members that share the fullest buckets are in the middle of their groups and have the most links
+    central = spread.join(crowds, "band").groupBy("set_id").agg(F.sum("crowd").alias("central"))
+    members = settled(spread.join(crowds, "band", "left_semi").join(central, "set_id"))
     involved = settled(members.select("set_id").distinct())
     one_text = full.join(involved, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(one_text, "doc_id", "left_semi")
     sets = settled(_sets(texts, n).dropDuplicates(["set_id"]))
 
-    # Few comparisons join most of a group: each class meets the leader that most of its buckets have in common, by
-    # another random order each time. Only classes in buckets with several groups go on.
+    # Few comparisons join most of a group: each class meets the leader that most of its buckets have in common, first
+    # the most central one and then others by chance, as long as many of the comparisons join groups. Only classes in buckets with several groups go on.
     pair = (F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b"))
     roots = nodes = involved.select(F.col("set_id").alias("node"), F.col("set_id").alias("root"))
     links = met = None
-    for turn in range(TURNS):
+    order = lambda turn: -F.col("central") * (1 + turn * (F.xxhash64("set_id", F.lit(turn)) % 1000 + 1000) / 1000)
+    for turn in count():
         placed = _apart(members, roots)
-        leaders = placed.groupBy("band").agg(F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), F.col("set_id").alias("other"), F.col("n").alias("m"), F.col("root").alias("far"))).alias("lead"))
+        leaders = placed.groupBy("band").agg(F.min(F.struct(order(turn).alias("order"), F.col("set_id").alias("other"), F.col("n").alias("m"), F.col("root").alias("far"))).alias("lead"))
         asked = placed.join(leaders, "band").select("set_id", "n", "root", "lead.*").where("root <> far").where(_close(percent)).groupBy("set_id", "other").count()
         pairs = asked.groupBy("set_id").agg(F.max(F.struct("count", "other")).alias("best")).select("set_id", "best.other").select(*pair).distinct()
         pairs = settled(pairs.join(met, ["a", "b"], "left_anti") if met else pairs)
         found = settled(_confirm(pairs, sets, percent))
         links, met = (links.unionByName(found), met.unionByName(pairs)) if met else (found, pairs)
         roots = components(nodes, links)
+        if found.count() * FRUITFUL <= pairs.count():
+            break
     # Then all that share a bucket and are still apart are compared.
     pairs = _remaining(settled(_apart(members, roots)), sets, percent).select(*pair).distinct()
     links = links.unionByName(_confirm(pairs.join(met, ["a", "b"], "left_anti"), sets, percent))

@@ -46,3 +46,21 @@ def test_empty_table_and_repeated_rows(spark):
     got = sorted(map(tuple, minhash.near_duplicates(df).collect()), key=str)
     assert got == sorted([(1, 2, 1, True), (1, 2, 1, True), (None, 2, 1, False), (None, 1, None, True), (2, 0, 2, True)], key=str)
     assert minhash.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_comparisons_grow_with_the_group(spark, monkeypatch):
+    """Twice as many near copies of one text take about twice as many comparisons of sets, not four times."""
+    confirm, compared = minhash._confirm, []
+
+    def counted(pairs, *rest):
+        compared[-1] += pairs.count()
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(minhash, "_confirm", counted)
+    rng = random.Random(8)
+    base = " ".join(f"w{k}" for k in range(200))
+    made = [t for k in range(800) for t in copies(rng, base, 1, rng.randrange(9) / 200)]
+    for size in (400, 800):
+        compared.append(0)
+        minhash.near_duplicates(spark.createDataFrame(list(enumerate(made[:size])), "doc_id long, text string"), n=4)
+    assert compared[1] < 3 * compared[0] and compared[1] < 3 * 800
