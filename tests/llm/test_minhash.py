@@ -49,7 +49,7 @@ def test_empty_table_and_repeated_rows(spark):
 
 
 def test_comparisons_grow_with_the_group(spark, monkeypatch):
-    """Twice as many near copies of one text take about twice as many comparisons of sets, not four times."""
+    """Twice as many near copies of a text that is there too take about twice as many comparisons of sets, not four times."""
     confirm, compared = minhash._confirm, []
 
     def counted(pairs, *rest):
@@ -59,7 +59,7 @@ def test_comparisons_grow_with_the_group(spark, monkeypatch):
     monkeypatch.setattr(minhash, "_confirm", counted)
     rng = random.Random(8)
     base = " ".join(f"w{k}" for k in range(200))
-    made = [t for k in range(800) for t in copies(rng, base, 1, rng.randrange(9) / 200)]
+    made = [base] + [t for k in range(799) for t in copies(rng, base, 1, rng.randrange(9) / 200)]
     for size in (400, 800):
         compared.append(0)
         minhash.near_duplicates(spark.createDataFrame(list(enumerate(made[:size])), "doc_id long, text string"), n=4)
