@@ -2,15 +2,14 @@
 
 Segmentation:
 
-1. Messages are reduced to distinct (room_id, day, seq, text) with a copy
-   count. This is the only shuffle; it is keyed by the message, so a hot
-   room spreads over all tasks, and later groupings by message reuse it.
-2. Text splits into Han runs and other non-space runs (``regexp_extract_all``).
-3. Each Han run is cut left to right, taking the longest lexicon word at each
-   position (else one character), by an Arrow-batched pandas UDF against the
-   lexicon, shipped once per executor after a size check. The walk is
-   sequential; written with SQL lambdas it rebuilds an array at every step,
-   which is quadratic on long messages.
+1. Text splits into Han runs and other non-space runs (``regexp_extract_all``).
+2. Each Han run is cut left to right, taking the longest lexicon word at each
+   position (else one character). All positions of an Arrow batch look for
+   their longest word together, in a trie that the workers of an executor
+   share; the lexicon may have any size.
+
+Messages are segmented where they are read; only counts and graph edges are
+shuffled.
 
 Word counts, the co-occurrence graph, TextRank and TF-IDF are then ordinary
 aggregations and joins over the tokens.
@@ -20,11 +19,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlens.functions.columns import DAY_KEYS, HAN, MONTH_KEYS, WHITE
+from roomlens.functions.lexicon import Trie, publish
 from roomlens.functions.ranking import top_k
 from roomlens.functions.sizing import broadcast_if_small
 from roomlens.session import ensure_checkpoint_dir
@@ -45,80 +47,71 @@ MSG_KEYS = ("room_id", "day", "seq")
 
 TOKENS_TYPE = "array<struct<word:string,tag:string>>"
 
-# Lexicons above this many entries are refused rather than shipped to every
-# task; a segmentation dictionary is a few hundred thousand words at most.
-LEXICON_MAX_ROWS = 5_000_000
+TOKENS = pa.list_(pa.struct([("word", pa.string()), ("tag", pa.string())]))
+
+
+def _cut(trie: Trie, runs: pa.ListArray, han: pa.ListArray) -> pa.Array:
+    """The (word, tag) tokens of each row's runs; a run that is not Han is one token."""
+    rows = runs.offsets.to_numpy().astype(np.int64)
+    own = runs.flatten()
+    raw = "".join(own.to_pylist())
+    chars = np.frombuffer(raw.encode("utf-32-le"), np.uint32)
+    sizes = pc.utf8_length(own).to_numpy().astype(np.int64)
+    bounds = np.r_[0, np.cumsum(sizes)]
+    whole = ~np.repeat(han.flatten().to_numpy(zero_copy_only=False).astype(bool), sizes)
+    ends = np.repeat(bounds[1:], sizes)
+    inner = whole & (np.arange(len(chars)) != np.repeat(bounds[:-1], sizes))  # no word begins inside such a run
+    places = np.flatnonzero(~inner)
+    length, tag = trie.longest(chars, places, ends, whole)
+    step = np.where(whole, ends - np.arange(len(chars)), np.maximum(length, 1)).tolist()
+    starts, k = [], 0
+    while k < len(step):
+        starts.append(k)
+        k += step[k]
+    starts = np.array(starts, np.int64)
+    width = 1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF)
+    at = np.r_[0, np.cumsum(width)][np.r_[starts, len(chars)]].astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(at.tobytes()), pa.py_buffer(raw.encode()))
+    tags = pa.array([UNKNOWN_TAG, *trie.tags[1:]], pa.string()).take(pa.array(tag[starts]))
+    offsets = np.searchsorted(starts, bounds[rows - rows[0]]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([words, tags], fields=list(TOKENS.value_type)))
+
+
+def _segmenter(lexicon: DataFrame):
+    """Vectorised UDF: (runs, is_han) arrays to (word, tag) tokens, greedy longest match."""
+    name, files = publish(lexicon)
 
+    def segment(runs: pa.Array, han: pa.Array) -> pa.Array:
+        return _cut(Trie.open(name, files), runs, han).cast(TOKENS)
 
-def lexicon_broadcast(lexicon: DataFrame, max_rows: int = LEXICON_MAX_ROWS):
-    """Ship the (word, tag) lexicon to executors once, after checking its size."""
-    spark = lexicon.sparkSession
-    n = lexicon.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"lexicon has more than {max_rows} entries")
-    words = {r["word"]: r["tag"] for r in lexicon.select("word", "tag").toLocalIterator()}
-    longest = max((len(w) for w in words), default=1)
-    return spark.sparkContext.broadcast((words, longest))
+    # Marked non-deterministic only to keep the optimizer from running it once more
+    # for filters that it infers from explode() on its output.
+    return F.arrow_udf(segment, TOKENS_TYPE).asNondeterministic()
 
 
-def _segmenter(lex_bc):
-    """Vectorised UDF: (runs, is_han) arrays to (word, tag) tokens, greedy longest match."""
-
-    @F.pandas_udf(TOKENS_TYPE)
-    def segment(runs: pd.Series, han: pd.Series) -> pd.Series:
-        lex, longest = lex_bc.value
-        out = []
-        for rs, hs in zip(runs, han):
-            toks = []
-            for run, is_han in zip(rs, hs):
-                if not is_han:
-                    toks.append((run, lex.get(run, UNKNOWN_TAG)))
-                    continue
-                i, n = 0, len(run)
-                while i < n:
-                    for ln in range(min(longest, n - i), 0, -1):
-                        word = run[i:i + ln]
-                        if ln == 1 or word in lex:
-                            toks.append((word, lex.get(word, UNKNOWN_TAG)))
-                            i += ln
-                            break
-            out.append([{"word": w, "tag": t} for w, t in toks])
-        return pd.Series(out)
-
-    # Marked non-deterministic only to keep the optimizer from copying the
-    # call below the dedupe shuffle (filters inferred from explode() on its
-    # output would otherwise run it once more on every raw row).
-    return segment.asNondeterministic()
+def _spread(chat: DataFrame) -> DataFrame:
+    """Deal the rows out again where they come in fewer parts than there are cores, as from one small file."""
+    cores = chat.sparkSession.sparkContext.defaultParallelism
+    return chat.repartition(cores) if chat.rdd.getNumPartitions() < cores else chat
 
 
 def segment_messages(chat: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per distinct message: ``copies`` and ``tokens`` (array of word, tag).
-
-    ``chat`` needs room_id, day, seq and text. Rows equal in all four are
-    segmented once and carry their repeat count in ``copies``. Messages are
-    hash-partitioned by (room_id, day, seq) with the session's partition
-    count, so a hot room spreads over all tasks; every later grouping by
-    message reuses that partitioning. Runs are split by Spark; the walk over
-    each Han run is a sequential scan, done in an Arrow-batched pandas UDF
-    (linear in the text, unlike array rebuilding in SQL lambdas).
+    """One row per message: room_id, day, seq and ``tokens`` (array of word, tag).
+
+    ``chat`` needs room_id, day, seq and text; a null text has no tokens. Runs are split by Spark and cut by an
+    Arrow UDF in the task that reads the messages.
     """
-    segment = _segmenter(lexicon_broadcast(lexicon))
-    parts = int(chat.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    msgs = (chat.select("room_id", "day", "seq", "text").repartition(parts, "room_id", "day", "seq")
-            .groupBy("room_id", "day", "seq", "text").agg(F.count(F.lit(1)).alias("copies"))
-            .withColumn("runs", F.regexp_extract_all("text", F.lit(RUN_PATTERN), 0)))
-    return msgs.select("room_id", "day", "seq", "copies",
-                       segment("runs", F.transform("runs", lambda r: r.rlike(f"^{HAN}"))).alias("tokens"))
+    segment = _segmenter(lexicon)
+    runs = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(RUN_PATTERN), F.lit(0))
+    msgs = _spread(chat.select("room_id", "day", "seq", "text")).select("room_id", "day", "seq", runs.alias("runs"))
+    return msgs.select("room_id", "day", "seq", segment("runs", F.transform("runs", lambda r: r.rlike(f"^{HAN}"))).alias("tokens"))
 
 
 def tag_tokens(chat: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per token and repeat: (room_id, day, seq, pos, word, tag)."""
-    seg = segment_messages(chat, lexicon)
-    return (seg.select("room_id", "day", "seq", "copies", F.posexplode("tokens").alias("pos", "t"))
+    """One row per token: (room_id, day, seq, pos, word, tag)."""
+    return (segment_messages(chat, lexicon).select("room_id", "day", "seq", F.posexplode("tokens").alias("pos", "t"))
             .select("room_id", "day", "seq", F.col("pos").cast("int").alias("pos"),
-                    F.col("t.word").alias("word"), F.col("t.tag").alias("tag"),
-                    F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_c"))
-            .drop("_c"))
+                    F.col("t.word").alias("word"), F.col("t.tag").alias("tag")))
 
 
 def is_content(word: Column, tag: Column, stop_tags: Sequence[str] = STOP_TAGS,
@@ -164,11 +157,11 @@ def word_cooccurrence(segmented: DataFrame, span: int = 5, tags: Sequence[str] =
         return t["tag"].isin(*allowed) & (F.length(t["word"]) >= 2)
 
     valid = F.filter(pairs, lambda p: ok(p["a"]) & ok(p["b"]) & (p["a"]["word"] != p["b"]["word"]))
-    edges = segmented.filter(size >= 2).select(*keys, "copies", F.explode(valid).alias("p")).select(
-        *keys, "copies",
+    edges = segmented.filter(size >= 2).select(*keys, F.explode(valid).alias("p")).select(
+        *keys,
         F.least(F.col("p.a.word"), F.col("p.b.word")).alias("src"),
         F.greatest(F.col("p.a.word"), F.col("p.b.word")).alias("dst"))
-    return edges.groupBy(*keys, "src", "dst").agg(F.sum("copies").cast("bigint").alias("weight"))
+    return edges.groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("weight"))
 
 
 def textrank_scores(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
@@ -178,8 +171,8 @@ def textrank_scores(edges: DataFrame, iterations: int = 10, damping: float = 0.8
     score(v) = (1 - d) + d * sum_u w(u,v) / out(u) * score(u), from 1, with
     synchronous updates. The normalised edge list is hash-partitioned by
     (group, u) and cached; scores are aggregated into the same partitioning,
-    so each iteration shuffles only the contributions (one message per edge)
-    and never the graph. Vertex scores are checkpointed to the shared folder
+    so each iteration shuffles only sums of contributions, added up in each
+    task first, and never the graph. Vertex scores are checkpointed to the shared folder
     every few iterations and at the end, which keeps plans short, before the
     cache is released.
     """
@@ -200,7 +193,7 @@ def textrank_scores(edges: DataFrame, iterations: int = 10, damping: float = 0.8
         # join on them moves no data (a broadcast would collect scores instead).
         contrib = norm.join(scores.hint("shuffle_hash"), [*keys, "u"]).select(*keys, F.col("v").alias("u"),
                                                           (F.col("p") * F.col("score")).alias("c"))
-        scores = (contrib.repartition(parts, *keys, "u").groupBy(*keys, "u")
+        scores = (contrib.groupBy(*keys, "u")
                   .agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("score")))
         if checkpoint_every and it % checkpoint_every == 0 and it < iterations:
             # Vertex scores only (small next to the graph); keeps plans short.
@@ -228,8 +221,9 @@ def tfidf_keywords(tokens: DataFrame, n: int = 20, min_len: int = 2,
     keys = list(keys)
     counted = content_tokens(tokens).filter(F.length("word") >= min_len)
     tf = counted.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*keys)
-    tf = tf.withColumn("total", F.sum("c").over(w))
+    ensure_checkpoint_dir(tokens.sparkSession)
+    # Counts only; the steps below read them several times.
+    tf = tf.checkpoint().withColumn("total", F.sum("c").over(Window.partitionBy(*keys)))
     if idf is None:
         df_ = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
         # One row: the number of documents.
@@ -245,20 +239,19 @@ def tfidf_keywords(tokens: DataFrame, n: int = 20, min_len: int = 2,
 
 def search_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each token, plus the 2- and 3-character lexicon words inside longer tokens."""
-    lex = broadcast_if_small(lexicon.select("word"))
-    base = tokens.select("room_id", "day", "seq", "pos", "word")
-    subs = []
-    for width in (2, 3):
-        sub = (base.filter(F.length("word") > width)
-               .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("word") - width)))
-               .select("room_id", "day", "seq", "pos", "offset",
-                       F.substring("word", F.col("offset") + 1, width).alias("word")))
-        subs.append(sub.join(lex, "word", "left_semi"))
-    whole = base.select("room_id", "day", "seq", "pos", F.lit(0).alias("offset"), "word")
-    out = whole
-    for sub in subs:
-        out = out.unionByName(sub)
-    return out.select("room_id", "day", "seq", "pos", F.col("offset").cast("int").alias("offset"), "word")
+    size = F.length("word")
+
+    def inside(width: int) -> Column:
+        """All stretches of ``width`` characters of a longer word."""
+        cut = lambda k: F.struct(k.alias("offset"), F.substring("word", k + 1, width).alias("word"), F.lit(False).alias("whole"))
+        return F.when(size > width, F.transform(F.sequence(F.lit(0), size - width), cut)).otherwise(F.array())
+
+    parts = F.concat(F.array(F.struct(F.lit(0).alias("offset"), "word", F.lit(True).alias("whole"))), inside(2), inside(3))
+    found = tokens.select("room_id", "day", "seq", "pos", F.explode(parts).alias("t")).select("room_id", "day", "seq", "pos", "t.*")
+    listed = broadcast_if_small(lexicon.select(F.col("word").alias("listed")).distinct())
+    return (found.join(listed, F.col("listed") == F.when(~F.col("whole"), F.col("word")), "left")
+            .where(F.col("whole") | F.col("listed").isNotNull())
+            .select("room_id", "day", "seq", "pos", F.col("offset").cast("int").alias("offset"), "word"))
 
 
 def chat_transcript(chat: DataFrame, sep: str = " ", keys: Sequence[str] = DAY_KEYS) -> DataFrame:

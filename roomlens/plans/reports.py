@@ -66,9 +66,7 @@ def daily_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, lexico
     # Segment once and checkpoint: hot words and the keyword graph both read it.
     ensure_checkpoint_dir(chat.sparkSession)
     seg = text.segment_messages(chat.select("room_id", "day", "seq", "text"), lexicon).checkpoint()
-    tokens = (seg.select(*text.MSG_KEYS, "copies", F.posexplode("tokens").alias("pos", "t"))
-              .select(*keys, F.col("t.word").alias("word"), F.col("t.tag").alias("tag"),
-                      F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_c")))
+    tokens = seg.select(*keys, F.explode("tokens").alias("t")).select(*keys, "t.word", "t.tag")
     hot = _array_col(text.hot_words(tokens, 50, keys), keys, F.struct("word", "n"), "hot_words")
     kw = _array_col(text.textrank_keywords(text.word_cooccurrence(seg, keys=keys), 20, keys=keys), keys,
                     F.col("word"), "keywords")

@@ -141,3 +141,29 @@ def test_transcript_terms_and_phrases(spark):
     assert ("it's", 1, 1 / 3) in terms
     phrases = rows(text.top_chatter_phrases(m, min_score=0.0), "phrase", "n")
     assert ("good game", 3) in phrases
+
+
+def test_large_lexicon_and_odd_words(spark):
+    """Tokens follow a lexicon whose words are spread over several files, with long, empty, null and repeated words."""
+    import random
+
+    rng = random.Random(6)
+    han = [chr(0x4E00 + k) for k in range(40)]
+    lex = {"".join(rng.choice(han) for _ in range(rng.randrange(1, 7))): rng.choice("nva") for _ in range(20000)}
+    lex |= {"".join(han): "long", "gg": "eng", "g": "x", "\U00020000\U00020001": "rare"}
+    listed = [*lex.items(), ("", "n"), (None, "n"), ("gg", "eng")]
+    lexicon = spark.createDataFrame(listed, "word string, tag string").repartition(7)
+    texts = ["".join(rng.choice(han) for _ in range(rng.randrange(60))) + rng.choice(["", " gg ", "ggg", "\U00020000\U00020001\U00020000", "é "]) for _ in range(300)]
+    texts += ["", None, "".join(han) * 3, "gg", " 　 "]
+    chat = spark.createDataFrame([(1, D, k, t) for k, t in enumerate(texts)], "room_id bigint, day date, seq bigint, text string")
+    want = sorted((1, D, s, p, w, t) for s, txt in enumerate(texts) for p, (w, t) in enumerate(_segment(txt or "", lex)))
+    assert rows(text.tag_tokens(chat, lexicon)) == want
+    assert {t for *_, t in rows(text.tag_tokens(chat, lexicon.limit(0)))} == {text.UNKNOWN_TAG}
+
+
+def test_tokens_have_no_exchange_below_them(spark):
+    """Texts are cut where they are read: from enough parts, nothing is shuffled."""
+    chat = spark.range(0, 1000, 1, 16).selectExpr("1L room_id", "DATE'2024-03-01' day", "id seq", "'主播 gg' text")
+    lexicon = spark.createDataFrame([("主播", "n")], "word string, tag string")
+    plan = text.tag_tokens(chat, lexicon)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
