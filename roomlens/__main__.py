@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m roomlens JOB ROOT [--out PATH] [--format parquet|json|csv] [--master local[8]]
+    python -m roomlens JOB ROOT [--out PATH] [--place PATH] [--format parquet|json|csv] [--master local[8]]
 
 JOB is a function of ``roomlens.plans.jobs`` (for example ``daily_report`` or
 ``top_chatters``), ROOT the folder holding the landed Parquet tables. The
@@ -19,7 +19,7 @@ from roomlens.session import apply_job_conf, build_session
 def available_jobs() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if not name.startswith("_") and fn.__module__ == jobs.__name__
-                  and list(inspect.signature(fn).parameters) == ["spark", "root"])
+                  and list(inspect.signature(fn).parameters) in (["spark", "root"], ["spark", "root", "place"]))
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -27,13 +27,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("root", help="folder with the landed Parquet tables")
     parser.add_argument("--out", help="write the result here instead of printing it")
+    parser.add_argument("--place", help="where jobs that write keep their results; a rerun replaces its own days")
     parser.add_argument("--format", default="parquet", choices=("parquet", "json", "csv"))
     parser.add_argument("--master", default=None, help="Spark master; omit to use the cluster's")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)
 
     spark = build_session(master=args.master) if args.master else build_session_from_cluster()
-    df = getattr(jobs, args.job)(spark, args.root)
+    df = getattr(jobs, args.job)(spark, args.root, *([args.place] if args.place else []))
     if args.out:
         df.write.mode("overwrite").format(args.format).save(args.out)
     else:

@@ -2,7 +2,9 @@
 
 ``root`` is the folder holding the landed Parquet tables. Every job reads
 only the tables (and columns) it needs and returns a lazy DataFrame; the
-caller decides whether to collect, write or stream it.
+caller decides whether to collect, write or stream it. Jobs that write take
+a ``place``, where a rerun replaces its own days; without one they write to a
+new folder of the shared scratch area.
 """
 
 from __future__ import annotations
@@ -325,9 +327,9 @@ def scan_logs(spark: SparkSession, root: str) -> DataFrame:
     return logs.scan_logs(t.log_lines(spark, root), "chat", (), "2024-03-10", "2024-03-20")
 
 
-def import_legacy_logs(spark: SparkSession, root: str) -> DataFrame:
+def import_legacy_logs(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
     """Write the import tables under a fresh folder of the shared scratch area; return the chat table."""
-    out = new_run_dir(spark, "legacy-import")
+    out = place or new_run_dir(spark, "legacy-import")
     paths = logs.import_legacy_logs(t.log_lines(spark, root), out)
     return logs.read_imported_chat(spark, paths["chat"])
 
@@ -378,10 +380,10 @@ def _daily(spark: SparkSession, root: str) -> DataFrame:
                                 t.lexicon(spark, root), gift_events=_gift_keys(spark, root))
 
 
-def daily_report(spark: SparkSession, root: str) -> DataFrame:
+def daily_report(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
     """Compute the report, write it per room and day, and return the written table."""
     report = _daily(spark, root)
-    out = new_run_dir(spark, "daily-report")
+    out = place or new_run_dir(spark, "daily-report")
     reports.write_daily_report(report, out)
     return reports.read_daily_report(spark, out)
 
@@ -427,45 +429,45 @@ def room_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 # exports
 
-def write_chat_log(spark: SparkSession, root: str) -> DataFrame:
+def write_chat_log(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
     """Export landed chat as legacy log files per room and day; returns the lines."""
     lines = writers.chat_log_lines(_chat(spark, root))
-    writers.write_lines(lines, new_run_dir(spark, "chat-log"))
+    writers.write_lines(lines, place or new_run_dir(spark, "chat-log"))
     return lines
 
 
-def write_gift_log(spark: SparkSession, root: str) -> DataFrame:
+def write_gift_log(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
     """Export tracked gifts as legacy gift logs per room and day; returns the lines."""
     lines = writers.gift_log_lines(tracked_gifts_of(spark, root))
-    writers.write_lines(lines, new_run_dir(spark, "gift-log"))
+    writers.write_lines(lines, place or new_run_dir(spark, "gift-log"))
     return lines
 
 
-def write_room_log(spark: SparkSession, root: str) -> DataFrame:
+def write_room_log(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
     """Export room samples as legacy room logs per room and day; returns the lines."""
     lines = writers.room_log_lines(_samples(spark, root))
-    writers.write_lines(lines, new_run_dir(spark, "room-log"))
+    writers.write_lines(lines, place or new_run_dir(spark, "room-log"))
     return lines
 
 
-def write_report(spark: SparkSession, root: str) -> DataFrame:
+def write_report(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
     """Write the daily report as labelled measure lines per room and day; returns them."""
     report = _cut(spark, _daily(spark, root))
     lines = writers.report_lines(report)
-    writers.write_report_lines(lines, new_run_dir(spark, "report-lines"))
+    writers.write_report_lines(lines, place or new_run_dir(spark, "report-lines"))
     return lines
 
 
 # legacy runs
 
-def legacy_daily_report(spark: SparkSession, root: str) -> DataFrame:
+def legacy_daily_report(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
     """The daily report from each room-day's chat, gift and room log files.
 
     Files are routed by kind, room and date from their names; malformed chat
     lines are written aside with a reason; report lines are written per room
     and day (a rerun overwrites them).
     """
-    out = new_run_dir(spark, "legacy-report")
+    out = place or new_run_dir(spark, "legacy-report")
     report = _cut(spark, legacy.legacy_daily_report(t.log_lines(spark, root), t.lexicon(spark, root), out))
     writers.write_report_lines(writers.report_lines(report), f"{out}/report")
     return report

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomlens.functions.columns import DAY_KEYS
 from roomlens.functions.ranking import top_k
 from roomlens.operators import clustering, text
 from roomlens.plans import reports
-from roomlens.sources import logs
+from roomlens.session import ensure_checkpoint_dir
+from roomlens.sources import logs, store, writers
 
 TERM_TYPE = "array<struct<term:string,n:bigint,weight:double>>"
 
@@ -33,20 +36,51 @@ def period_leaderboard(legacy_chat: DataFrame, n: int = 10, terms: int = 200) ->
         F.coalesce("top_terms", F.array().cast(TERM_TYPE)).alias("top_terms"))
 
 
-def legacy_daily_report(lines: DataFrame, lexicon: DataFrame, out_root: str) -> DataFrame:
-    """Daily report over dated chat, gift and room logs; rejected chat lines go to ``out_root/rejects``.
+def _room_days(lines: DataFrame) -> DataFrame:
+    """The room and day of each dated chat, gift and room file."""
+    return (logs.classify(lines.select("file_name").distinct().withColumn("line", F.lit("")))
+            .filter(F.col("kind").isin("chat", "gift", "room") & F.col("day").isNotNull())
+            .select("room_id", "day"))
+
+
+def log_report(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Daily report over dated chat, gift and room logs.
 
     Gift logs are already tracked and named. A room-day gets a row when it
     has any chat, gift or room file.
     """
-    logs.rejected_log_lines(lines).write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/rejects")
     chat = logs.legacy_chat(lines).filter(F.col("day").isNotNull()).withColumn("seq", F.col("line_no"))
     gifts = logs.read_gift_log(lines).withColumn("seq", F.col("line_no"))
-    samples = logs.read_room_log(lines)
-    files = (logs.classify(lines.select("file_name").distinct().withColumn("line", F.lit("")))
-             .filter(F.col("kind").isin("chat", "gift", "room") & F.col("day").isNotNull())
-             .select("room_id", "day"))
-    return reports.daily_report(chat, gifts, samples, lexicon, gift_events=files)
+    return reports.daily_report(chat, gifts, logs.read_room_log(lines), lexicon, gift_events=_room_days(lines))
+
+
+def legacy_daily_report(lines: DataFrame, lexicon: DataFrame, out_root: str) -> DataFrame:
+    """``log_report``; rejected chat lines go to ``out_root/rejects``."""
+    logs.rejected_log_lines(lines).write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/rejects")
+    return log_report(lines, lexicon)
+
+
+def report_log_folder(folder: str, place: str, lexicon: DataFrame, rooms: Iterable[int] = (), day_from: date | None = None, day_to: date | None = None) -> None:
+    """Report on the logs in ``folder`` of the given rooms (none: all) and inclusive days, and keep the results at ``place``.
+
+    ``place`` holds all reports so far: ``reports``, the same as labelled ``lines`` of text, and ``rejects``, the lines that could not be read. The run replaces
+    what its room-days had there and leaves the others alone. Where it has no file to read, it changes nothing.
+    """
+    spark, place = lexicon.sparkSession, place.rstrip("/")
+    lines = logs.read_log_folder(spark, folder, rooms, day_from, day_to)
+    ensure_checkpoint_dir(spark)
+    report = log_report(lines, lexicon).checkpoint()
+    covered = report.select("room_id", "day")
+    rejects = logs.rejected_log_lines(lines).withColumn("file_name", F.col("ref"))
+    rejects = logs.classify(rejects).select("room_id", "day", "source", "ref", "pos", "reason")
+    store.replace(rejects, f"{place}/rejects", DAY_KEYS, covered=covered)
+    store.replace(writers.one_file_each(writers.report_lines(report)), f"{place}/lines", DAY_KEYS, format="text", covered=covered)
+    store.replace(report, f"{place}/reports", DAY_KEYS)
+
+
+def read_reports(spark: SparkSession, place: str) -> DataFrame:
+    """All reports that ``report_log_folder`` has kept at ``place``."""
+    return store.read(spark, f"{place.rstrip('/')}/reports", reports.REPORT_SCHEMA, DAY_KEYS)
 
 
 def save_fit(fit: DataFrame, path: str, group: Sequence[str]) -> None:

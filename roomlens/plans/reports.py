@@ -16,6 +16,7 @@ from roomlens.functions.columns import DAY_KEYS, MONTH_KEYS, month_of
 from roomlens.functions.ranking import sorted_struct_list
 from roomlens.operators import audience, badges, gifts, period, room, text
 from roomlens.session import ensure_checkpoint_dir
+from roomlens.sources import store
 from roomlens.sources.roominfo import extract_host_names, extract_room_samples, tracked_catalog
 
 
@@ -41,9 +42,10 @@ HOT_WORD_TYPE = "array<struct<word:string,n:bigint>>"
 GIFT_COUNT_TYPE = "array<struct<gift_name:string,n:bigint>>"
 TOP_GIFTER_TYPE = "array<struct<nickname:string,gift_name:string,n:bigint>>"
 
-REPORT_COLUMNS = ("room_id", "day", "messages", "chatters", "top_chatters", "median_level", "leading_badge",
-                  "leading_badge_wearers", "mean_badge_level", "hot_words", "keywords", "follower_growth",
-                  "peak_heat", "median_heat", "gift_counts", "top_gifters")
+REPORT_SCHEMA = (
+    f"room_id bigint, day date, messages bigint, chatters bigint, top_chatters {TOP_CHATTER_TYPE}, median_level int, leading_badge string, "
+    f"leading_badge_wearers bigint, mean_badge_level double, hot_words {HOT_WORD_TYPE}, keywords array<string>, follower_growth bigint, "
+    f"peak_heat bigint, median_heat bigint, gift_counts {GIFT_COUNT_TYPE}, top_gifters {TOP_GIFTER_TYPE}")
 
 
 def daily_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, lexicon: DataFrame,
@@ -96,15 +98,14 @@ def daily_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, lexico
         F.coalesce("top_gifters", _empty(TOP_GIFTER_TYPE)).alias("top_gifters"))
 
 
-def write_daily_report(report: DataFrame, path: str) -> None:
-    """Write the report partitioned by room_id and day; a rerun replaces only its own partitions."""
-    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("room_id", "day").parquet(path)
+def write_daily_report(report: DataFrame, place: str) -> None:
+    """Keep the report at ``place`` by room and day; a rerun replaces its own days as a whole and leaves the others alone."""
+    store.replace(report, place, DAY_KEYS)
 
 
-def read_daily_report(spark, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.withColumn("room_id", F.col("room_id").cast("bigint")).withColumn(
-        "day", F.col("day").cast("date")).select(*REPORT_COLUMNS)
+def read_daily_report(spark, place: str) -> DataFrame:
+    """All days that runs have kept at ``place``."""
+    return store.read(spark, place, REPORT_SCHEMA, DAY_KEYS)
 
 
 SUMMARY_COLUMNS = ("messages", "follower_growth", "revenue", "chatters", "median_heat", "minutes")

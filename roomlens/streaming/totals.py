@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomlens.functions.columns import utc_date
-from roomlens.sources.roominfo import parse_responses
+from roomlens.sources.roominfo import valid_samples
 
 WATERMARK = "10 minutes"
 SAMPLE_WINDOW = "5 minutes"
@@ -44,15 +44,6 @@ def daily_totals_batch(chat: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("uid").alias("chatters")))
 
 
-def valid_samples(room_info: DataFrame) -> DataFrame:
-    digits = r"^-?[0-9]+\z"
-    return (parse_responses(room_info.select("room_id", "fetched_at", "body"))
-            .filter(F.col("resp.hn").rlike(digits) & F.col("resp.fans_num").rlike(digits))
-            .select("room_id", "fetched_at", F.col("resp.hn").try_cast("bigint").alias("heat"),
-                    F.col("resp.fans_num").try_cast("bigint").alias("followers"))
-            .filter(F.col("heat").isNotNull() & F.col("followers").isNotNull()))
-
-
 def room_samples_stream(room_info_stream: DataFrame, watermark: str = WATERMARK,
                         every: str = SAMPLE_WINDOW) -> DataFrame:
     """Latest valid (heat, followers) per room and five-minute window of ``fetched_at``."""

@@ -95,3 +95,22 @@ def test_host_names_other_tag_and_supplied_minutes(spark):
     given = spark.createDataFrame([(2, D, 99), (3, D, 7)], "room_id bigint, day date, minutes bigint")
     got = rows(room.broadcast_minutes(samples, supplied=given), "room_id", "minutes")
     assert got == [(1, 5), (2, 99), (3, 7)]
+
+
+def test_host_names_in_odd_markup(spark):
+    """Links in comments, other letter case, ``>`` within attributes and quoted markup, all made up."""
+    pages = spark.createDataFrame([
+        (1, '<!-- <a class="zb-name">old</a> --><a class="zb-name">new</a>'),
+        (2, '<a class="ZB-NAME">no</a>'),
+        (3, '<a title="x > y" class="zb-name">an <b>owl</b> &lt;3</a> later'),
+        (4, """<div data-x="<a class='zb-name'>no</a>"></div><a title="class='zb-name'">no</a><A CLASS='a zb-name'>1 < 2</A>"""),
+        (5, "")], "page_id bigint, html string")
+    assert rows(roominfo.extract_host_names(pages), "page_id", "host_name") == [(1, "new"), (2, None), (3, "an owl <3"), (4, "1 < 2"), (5, None)]
+
+
+def test_room_info_takes_only_valid_counters(spark):
+    body = lambda hn, more="": f'{{"error":0,"data":{{"hn":{hn},"fans_num":"12"}}}}{more}'
+    bodies = [body(5), body('"6"'), body(-7), body('"-7"'), body('"+7"'), body(1.5), body(8, " x"), body(8, "{}"), body("true"), body("null"), body(9, " \n"),
+              '{"error":0,"data":[1]}', '{"error":101,"data":"x"}', '{"error":0', ""]
+    info = spark.createDataFrame([(k, dt.datetime(2024, 1, 1), b) for k, b in enumerate(bodies)], "room_id bigint, fetched_at timestamp, body string")
+    assert rows(roominfo.extract_room_samples(info), "room_id", "heat", "followers") == [(0, 5, 12), (1, 6, 12), (2, -7, 12), (10, 9, 12)]
