@@ -27,10 +27,10 @@ def test_counts_aggregate_before_shuffling(spark, sf001):
     assert plan.count("HashAggregate") >= 4
 
 
-def test_segmentation_shuffles_once(spark, sf001):
+def test_segmentation_shuffles_nothing_by_key(spark, sf001):
     seg = jobs._segmented(spark, sf001)
     plan = _plan(seg)
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert "Exchange hashpartitioning" not in plan
     assert plan.count("ArrowEvalPython") == 1
 
 
