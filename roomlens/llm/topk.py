@@ -30,11 +30,14 @@ def whole_vectors(table: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """Pack vectors of one length into rows of about ``size`` vectors: ``width``, ``ids``, ``vectors``."""
+    """Pack vectors of one length into rows of about ``size`` vectors: ``width``, ``ids``, ``vectors``.
+
+    Each block is sorted, since cutoffs find their queries by position and shuffled rows arrive in any order.
+    """
     rows = vectors.withColumn("width", F.size("vector"))
     total = rows.count()
     packed = rows.groupBy("width", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-total // size)))).alias("block"))
-    return packed.agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows")).select("width", "block", F.col("rows.vec_id").alias("ids"), F.flatten("rows.vector").alias("vectors"))
+    return packed.agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("rows")).select("width", "block", F.col("rows.vec_id").alias("ids"), F.flatten("rows.vector").alias("vectors"))
 
 
 def _matrix(flat: np.ndarray, width: int) -> np.ndarray:

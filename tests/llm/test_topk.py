@@ -35,3 +35,9 @@ def test_few_and_no_rows(spark):
     rows = [(0, [1.0, 2.0]), (1, [-1.0, -2.0]), (50, [0.0, 0.0])]
     assert found(spark, rows) == brute(rows)
     assert found(spark, [(0, [1.0])]) == [] and found(spark, []) == []
+
+
+def test_blocks_do_not_depend_on_arrival(spark):
+    rows = [(k, [float(k % 7), float(k % 3)]) for k in range(300)]
+    packed = lambda r: sorted(map(tuple, topk.blocks(topk.whole_vectors(spark.createDataFrame(r, "vec_id long, embedding array<float>").repartition(5)), 50).collect()))
+    assert packed(rows) == packed(rows[::-1]) == packed(rows[150:] + rows[:150])
