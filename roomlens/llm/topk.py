@@ -9,13 +9,21 @@ collects just those rows, and the third computes their whole scores.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomlens.llm.steps import settled
+from roomlens.session import new_run_dir
+
 LISTS = 4
 QUERIES_IN_BLOCK = 1024
 ROWS_IN_BLOCK = 4096
+HELD = 1 << 23  # numbers of row vectors that a task holds while all queries pass
+LOWEST = -(1 << 62)
 
 
 def whole_vectors(table: DataFrame, scale: int = 256) -> DataFrame:
@@ -26,18 +34,7 @@ def whole_vectors(table: DataFrame, scale: int = 256) -> DataFrame:
     number = F.transform("embedding", lambda x: x.cast("double"))
     fine = F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = table.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0)).where(F.coalesce(fine, F.lit(False)))
-    return rows.select("vec_id", F.transform(number, lambda x: F.floor(x * scale)).alias("vector"))
-
-
-def blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """Pack vectors of one length into rows of about ``size`` vectors: ``width``, ``ids``, ``vectors``.
-
-    Each block is sorted, since cutoffs find their queries by position and shuffled rows arrive in any order.
-    """
-    rows = vectors.withColumn("width", F.size("vector"))
-    total = rows.count()
-    packed = rows.groupBy("width", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-total // size)))).alias("block"))
-    return packed.agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("rows")).select("width", "block", F.col("rows.vec_id").alias("ids"), F.flatten("rows.vector").alias("vectors"))
+    return rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(number, lambda x: F.floor(x * scale)).alias("vector"))
 
 
 def _matrix(flat: np.ndarray, width: int) -> np.ndarray:
@@ -61,35 +58,69 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return at[np.lexsort((ids[at], -scores[at]))[:k]]
 
 
-def _pairs(q_ids, q, r_ids, r, k, cutoffs):
-    """Scored rows of one block for the queries of another: with ``cutoffs`` all that may belong to the answer, else the lists' own best."""
+def _scored(q_ids, q, least, r_ids, r, k: int, use_cutoff: bool):
+    """Query ids, row ids and whole scores of the rows that one list or more puts forward for a query: its own best, or all that reach the list's share of the cutoff."""
     parts = _lists(q.shape[1])
     local = [q[:, s] @ r[:, s].T for s in parts]
+    shares = -(-least // len(parts))
+    found = []
     for i, query in enumerate(q_ids):
-        other = r_ids != query
-        ids = r_ids[other]
-        if cutoffs is None:
-            near = np.unique(np.concatenate([_best(p[i][other], ids, k) for p in local]))
+        if use_cutoff:
+            near = np.flatnonzero(np.any([p[i] >= shares[i] for p in local], axis=0))
         else:
-            near = np.flatnonzero(np.any([p[i][other] >= cutoffs[i] / len(parts) for p in local], axis=0))
+            near = np.unique(np.concatenate([_best(p[i], r_ids, k + 1) for p in local]))  # one more, as the query itself may be among them
+        near = near[r_ids[near] != query]
         if len(near):
-            scores = (r[other][near] if len(near) < len(ids) // 4 else r[other]) @ q[i]
-            scores = scores if len(scores) == len(near) else scores[near]
-            top = _best(scores, ids[near], k)  # copies of one vector tie: the k with the smallest ids are enough
-            yield query, ids[near][top], scores[top]
-
-
-def _search(pairs: DataFrame, k: int, use_cutoff: bool) -> DataFrame:
-    def score(frames):
-        for frame in frames:
-            for row in frame.itertuples(index=False):
-                found = list(_pairs(np.asarray(row.q_ids), _matrix(row.q_vectors, row.width), np.asarray(row.r_ids), _matrix(row.r_vectors, row.width), k,
-                                    np.asarray(row.cutoffs, float) if use_cutoff else None))
-                if found:
-                    yield pd.DataFrame({"query_id": np.repeat([x[0] for x in found], [len(x[1]) for x in found]), "vec_id": np.concatenate([x[1] for x in found]),
-                                        "score": np.concatenate([x[2] for x in found]).astype(np.int64)})
-
-    return pairs.mapInPandas(score, "query_id long, vec_id long, score long")
+            scores = r[near] @ q[i] if len(near) < len(r) // 4 else (r @ q[i])[near]
+            top = _best(scores, r_ids[near], k)  # copies of one vector tie: the k with the smallest ids are enough
+            found.append((np.full(len(top), query), r_ids[near][top], scores[top].astype(np.int64)))
+    return found
+
+
+def _by_width(batch: pa.RecordBatch):
+    """The rows of a batch and their vectors as a matrix, for each length of vector."""
+    widths = pc.list_value_length(batch.column("vector")).to_numpy()
+    for width in np.unique(widths):
+        rows = batch.filter(pa.array(widths == width))
+        yield int(width), rows, _matrix(rows.column("vector").flatten().to_numpy(), int(width))
+
+
+def _portions(batches):
+    """Batches put together until they hold about ``HELD`` numbers."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch.column("vector").flatten())
+        if size >= HELD:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _search(rows: DataFrame, queries: str, k: int, use_cutoff: bool) -> DataFrame:
+    """The ``k`` best rows of each task's portions for every query of the table at ``queries``, whose blocks pass the rows where these are."""
+    def score(batches):
+        store, base = fs.FileSystem.from_uri(queries)
+        files = sorted(f.path for f in store.get_file_info(fs.FileSelector(base)) if f.path.endswith(".parquet"))
+        for portion in _portions(batches):
+            held = {width: (part.column("vec_id").to_numpy(), m) for width, part, m in _by_width(portion)}
+            for path in files:
+                with store.open_input_file(path) as file:
+                    for asked in pq.ParquetFile(file).iter_batches(QUERIES_IN_BLOCK):
+                        for width, part, q in _by_width(asked):
+                            r_ids, r = held.get(width, ((), None))
+                            found = []
+                            for at in range(0, len(r_ids), ROWS_IN_BLOCK):
+                                found += _scored(part.column("vec_id").to_numpy(), q, part.column("cutoff").to_numpy(), r_ids[at: at + ROWS_IN_BLOCK], r[at: at + ROWS_IN_BLOCK], k, use_cutoff)
+                            if found:
+                                query, row, value = map(np.concatenate, zip(*found))
+                                order = np.lexsort((row, -value, query))
+                                query = query[order]
+                                best = np.arange(len(query)) - np.searchsorted(query, query) < k
+                                yield pa.RecordBatch.from_arrays([pa.array(query[best]), pa.array(row[order][best]), pa.array(value[order][best])], ["query_id", "vec_id", "score"])
+
+    return rows.mapInArrow(score, "query_id long, vec_id long, score long")
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
@@ -102,16 +133,17 @@ def search(table: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -
 
     Both have ``vec_id`` and ``embedding``. Only vectors of the same length are compared. A query with fewer
     candidates gets them all. Repeated rows of an id are collapsed when they are equal and else compete.
-    Blocks of queries meet blocks of rows, so no task holds more than one of each.
+    The rows are dealt out once. The queries lie in the cluster's shared folder, and each task reads them block by
+    block, so it holds a portion of the rows and one block of queries.
     """
     spark = table.sparkSession
-    rows = blocks(whole_vectors(table, scale).distinct(), ROWS_IN_BLOCK).select("width", F.col("ids").alias("r_ids"), F.col("vectors").alias("r_vectors"))
-    asked = blocks(whole_vectors(queries, scale).distinct(), QUERIES_IN_BLOCK).select("width", "block", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    first = _search(asked.join(rows, "width").repartition(tasks), k, False)
-    cutoff = _top(first.distinct(), k).groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("cutoff"))
+    rows = whole_vectors(table, scale).repartition(2 * spark.sparkContext.defaultParallelism, "vec_id").distinct()
+    asked = settled(whole_vectors(queries, scale).distinct())
+    places = [new_run_dir(spark, "queries") for _ in range(2)]
+    asked.withColumn("cutoff", F.lit(LOWEST)).write.parquet(places[0])
+    first = _top(_search(rows, places[0], k, False).distinct(), k)
     # A query with fewer than k rows so far has no cutoff: everything may belong to its answer.
-    each = asked.select("width", "block", F.posexplode("q_ids").alias("at", "query_id")).join(cutoff, "query_id", "left")
-    each = each.groupBy("width", "block").agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce(F.col("cutoff").cast("double"), F.lit(float("-inf"))).alias("cutoff")))).alias("_c"))
-    second = asked.join(each.select("width", "block", F.col("_c.cutoff").alias("cutoffs")), ["width", "block"]).join(rows, "width").repartition(tasks)
-    return _top(_search(second, k, True), k).select("query_id", "rank", "vec_id", "score")
+    cutoff = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("cutoff"))
+    marked = asked.join(cutoff, F.col("vec_id") == F.col("query_id"), "left")
+    marked.select("vec_id", "vector", F.coalesce("cutoff", F.lit(LOWEST)).alias("cutoff")).write.parquet(places[1])
+    return _top(_search(rows, places[1], k, True), k).select("query_id", "rank", "vec_id", "score")

@@ -37,7 +37,8 @@ def test_few_and_no_rows(spark):
     assert found(spark, [(0, [1.0])]) == [] and found(spark, []) == []
 
 
-def test_blocks_do_not_depend_on_arrival(spark):
+def test_answers_do_not_depend_on_arrival(spark, monkeypatch):
+    monkeypatch.setattr(topk, "ROWS_IN_BLOCK", 16)
+    monkeypatch.setattr(topk, "HELD", 100)
     rows = [(k, [float(k % 7), float(k % 3)]) for k in range(300)]
-    packed = lambda r: sorted(map(tuple, topk.blocks(topk.whole_vectors(spark.createDataFrame(r, "vec_id long, embedding array<float>").repartition(5)), 50).collect()))
-    assert packed(rows) == packed(rows[::-1]) == packed(rows[150:] + rows[:150])
+    assert found(spark, rows) == found(spark, rows[::-1]) == found(spark, rows[150:] + rows[:150]) == brute(rows)
