@@ -164,7 +164,9 @@ def read_packages(packages: DataFrame, folder: str, records_each: int = 2000) ->
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
     parts = packages.select("path", F.explode(F.sequence(F.lit(0), F.col("records") - 1, F.lit(records_each))).alias("first"))
-    return parts.repartition("path", "first").mapInArrow(
+    # The list of ranges is tiny and the work behind it is not: a number of tasks is named, or all ranges would end up in one.
+    tasks = max(1, min(parts.count(), 8 * packages.sparkSession.sparkContext.defaultParallelism))
+    return parts.repartition(tasks).mapInArrow(
         read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
@@ -173,6 +175,7 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     A null html is an empty payload. Only digests are grouped; the pages move once.
     """
+    pages = pages.select("page_id", "url", "html")
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     keys = pages.where(F.octet_length(body) >= least_bytes).select("page_id", F.sha1(body).alias("digest"))
     first = keys.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -184,7 +187,7 @@ def archive(pages: DataFrame, folder: str) -> DataFrame:
     """Write all ``pages`` as packages in ``folder`` and return what is read back from them.
 
     Null urls and texts are written as empty. An empty table writes no package. Of repeated rows of one page_id with
-    the same html, each is written alike.
+    the same html, each is written alike. Other columns of ``pages`` are ignored, whatever their names.
     """
     packages = write_packages(mark_revisits(pages), folder).checkpoint()  # written once, however often the result is used
     return read_packages(packages, folder)

@@ -46,7 +46,7 @@ def test_directory_of_more_than_65535_members():
 def test_round_trip(spark, monkeypatch):
     # made-up pages: equal, null, empty, long, with line breaks in the URL
     texts = ["<p>é</p>", None, "", "<p>é</p>", "z" * 300000, "a\r\n\r\nb", "<p>é</p>", "", "\u2028"]
-    df = spark.createDataFrame([(i, f"http://x/{i}\r\nq", t, "extra") for i, t in enumerate(texts)], "page_id long, url string, html string, digest string")
+    df = spark.createDataFrame([(i, f"http://x/{i}\r\nq", t, "extra", 7) for i, t in enumerate(texts)], "page_id long, url string, html string, digest string, refers_to int")
     got = {r.page_id: r for r in warc.archive(df, new_run_dir(spark, "archive-test")).collect()}
     assert len(got) == len(texts)
     for i, t in enumerate(texts):
