@@ -2,7 +2,7 @@
 
 Pages of one host come from one template. Some pages of each host are aligned by simple tree matching; nodes that are the
 same on all of them belong to the template, slots that vary hold content. The wrapper of a host names
-the element that holds the content and the template's own texts inside it, and is applied to all its pages. Parts that say what they
+the template's own texts, and the article or main element if its pages have one, and is applied to all its pages. Parts that say what they
 are (menus, adverts, forms, comments and the like) are not content, unless they are the layout around it.
 """
 
@@ -20,17 +20,18 @@ from pyspark.sql import functions as F
 from roomlens.session import new_run_dir
 
 SAMPLE = 12  # pages of a host that are aligned, those with the least hashes
-SURE = 8  # so many pages must agree before a text counts as the template's
+SURE = 8  # so many pages must agree before a text inside a page's own article counts as the template's; elsewhere two are enough
 LARGEST = 200_000  # characters of a page that is aligned; longer ones are only read
 DEEPEST = 100  # names in a path; what lies deeper shares the path of the last
 
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html "
              "legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-NOT_TEXT = set("head title script style noscript template nav aside footer form button select textarea option dialog menu iframe object svg math canvas audio video".split())
+NOT_TEXT = set("head title script style noscript template nav aside footer button select textarea option dialog menu iframe object svg math canvas audio video".split())
 NOT_CONTENT = set("ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar "
                   "navigation newsletter notice notices popup promo promoted promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 IN_HEAD = set("html head title script style noscript template base link meta".split())
+HEADINGS = {"h1", "h2"}
 ROLES = set("navigation banner contentinfo complementary search form menu menubar dialog alert".split())
 HOLDERS = {"article", "main"}
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -114,7 +115,8 @@ class _Reader(HTMLParser):
         if tag in BLOCKS and len(path) < DEEPEST:
             path = (*path, f"{tag}.{said['class']}" if said.get("class") else tag)
         element = _Element(tag, path, hidden, above.within or tag in HOLDERS, above.doubt)
-        doubtful = bool(names & NOT_CONTENT) and tag not in ("html", "body", "main")
+        # Some systems put the whole page into one form.
+        doubtful = tag == "form" or bool(names & NOT_CONTENT) and tag not in ("html", "body", "main")
         if tag in HOLDERS and not hidden:
             # Comments are often articles too, but they say so and follow the page's own.
             if not doubtful or not self.articles and not above.doubt:
@@ -209,13 +211,28 @@ def match_trees(a: list, b: list, pairs: list | None = None) -> int:
     return best[-1][-1] + 1
 
 
+def _in_holder(path) -> bool:
+    return any(name.partition(".")[0] in HOLDERS for name in path)
+
+
+def _different(pages: list) -> list:
+    """The pages that share at most half of their text with each one before: copies of one article would pass for a template."""
+    chosen: list = []
+    for blocks in pages:
+        size = sum(len(t) for _, t in blocks)
+        if all(2 * sum(len(t) for p, t in blocks if (p, t) in other) <= size for _, other in chosen):
+            chosen.append((blocks, set(blocks)))
+    return [blocks for blocks, _ in chosen]
+
+
 def induce(pages: list[str]) -> dict:
-    """The wrapper of pages of one host: ``root``, the path that holds the content, and ``fixed``, the template's [path, text] pairs."""
+    """The wrapper of pages of one host: ``root``, the path of the article or main element if they name one, and ``fixed``, the template's [path, text] pairs."""
     read = [b for b in map(read_blocks, pages) if b]
+    apart = _different(read)
     fixed: set[tuple[tuple[str, ...], str]] = set()
-    if len(read) >= SURE:
-        first, same = as_tree(read[0]), {}
-        for other in read[1:]:
+    if len(apart) > 1:
+        first, same = as_tree(apart[0]), {}
+        for other in apart[1:]:
             pairs: list = []
             match_trees(first, as_tree(other), pairs)
             for x, y in pairs:
@@ -225,7 +242,7 @@ def induce(pages: list[str]) -> dict:
             for child in node[2]:
                 if child[1] is None:
                     walk(child, (*path, child[0]))
-                elif same.get(id(child), 0) == len(read) - 1:
+                elif same.get(id(child), 0) == len(apart) - 1 and (len(apart) >= SURE or not _in_holder(path)):
                     fixed.add((path, child[1]))
 
         walk(first, ())
@@ -233,31 +250,31 @@ def induce(pages: list[str]) -> dict:
     for path, text in (b for page in read for b in page if b not in fixed):
         for k in range(len(path) + 1):
             weight[path[:k]] = weight.get(path[:k], 0) + len(text)
-    total = weight.get((), 0)
-    holders = [p for p in weight if p and p[-1].partition(".")[0] in HOLDERS and weight[p] >= 0.5 * total]
-    if holders:  # pages that name their main part
-        root = min(holders, key=len)
-    else:
-        root = max((p for p in weight if weight[p] >= 0.95 * total and (not p or p[-1].partition(".")[0] in ("html", "body", "div", "section"))), key=len, default=())
-    return {"root": list(root), "fixed": [[list(p), t] for p, t in sorted(fixed)]}
+    holders = [p for p in weight if p and p[-1].partition(".")[0] in HOLDERS and 2 * weight[p] >= weight[()]]
+    return {"root": list(min(holders, key=len, default=())), "fixed": [[list(p), t] for p, t in sorted(fixed)]}
 
 
 def extract(html: str | None, wrapper: dict | None) -> str:
-    """The content blocks of a page, joined by line breaks. Pages without the wrapper's element give all they have."""
+    """The content blocks of a page, joined by line breaks: all but the template's.
+
+    Where pages name their article, that is what its element holds and the headings above it. Pages without the element give all they have.
+    """
     blocks = read_blocks(html)
     if wrapper:
         root = tuple(wrapper["root"])
         fixed = {(tuple(p), t) for p, t in wrapper["fixed"]}
-        inside = [b for b in blocks if b[0][: len(root)] == root] or blocks
-        blocks = [b for b in inside if b not in fixed]
+        inside = [k for k, (path, _) in enumerate(blocks) if path[: len(root)] == root]
+        if inside:
+            blocks = [b for k, b in enumerate(blocks) if b[0][: len(root)] == root or k < inside[0] and b[0] and b[0][-1].partition(".")[0] in HEADINGS]
+        blocks = [b for b in blocks if b not in fixed]
     return "\n".join(text for _, text in blocks)
 
 
 def main_texts(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
     """``page`` (the input row) and ``text``, its main text.
 
-    A null or empty page gives an empty text. Pages without a host share one wrapper. A host with few pages is read
-    without alignment, by the elements that its pages name. Repeated rows give equal texts.
+    A null or empty page gives an empty text. Pages without a host share one wrapper. A host with a
+    single page, or with copies of one only, has nothing to align and is read by the elements that its pages name. Repeated rows give equal texts.
     """
     spark = pages.sparkSession
     host = F.lower(F.coalesce(F.regexp_extract(F.col(f"`{url}`"), r"://([^/?#]*)", 1), F.lit("")))

@@ -42,6 +42,24 @@ def test_constant_nodes_are_template():
         assert wrappers.extract(p, wrapper).split("\n") == [f"Title {i}"] + [f"Text {i} {k} " + " ".join(["word"] * 20) for k in range(i % 4 + 1)]
 
 
+def test_pages_inside_one_form():
+    assert wrappers.extract('<body><form id="all"><div class="menu">no</div><div><h1>Title</h1><p>One two three</p><button>no</button></div></form>', None) == "Title\nOne two three"
+
+
+def test_only_template_is_removed():
+    body = lambda i: f"<div><p>Read us daily</p><h1>Title {i}</h1></div><div class=x><p>" + f"text{i} " * 200 + "</p></div>"
+    for n in (2, 5, 12):  # whatever the number of pages
+        wrapper = wrappers.induce([body(i) for i in range(n)])
+        assert wrappers.extract(body(1), wrapper) == "Title 1\n" + " ".join(["text1"] * 200)
+    named = [f"<div><p>Read us daily</p><h1>Title {i}</h1></div><article><p>Shared.</p><p>" + f"text{i} " * 9 + "</p></article>" for i in range(3)]
+    assert wrappers.extract(named[2], wrappers.induce(named)) == "Title 2\nShared.\n" + " ".join(["text2"] * 9)
+
+
+def test_copies_of_an_article_are_no_template():
+    copies = [f"<div><p>{'same words ' * 30}</p><p>Seen {i} times</p></div>" for i in range(12)]
+    assert wrappers.extract(copies[3], wrappers.induce(copies)) == " ".join(["same words"] * 30) + "\nSeen 3 times"
+
+
 def test_tree_matching_counts_nodes():
     tree = lambda *texts: wrappers.as_tree([(("div", "p"), t) for t in texts])
     assert wrappers.match_trees(tree("a", "b"), tree("a", "b")) == 1 + 1 + 2 * 3
