@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roomlens.plans import reports
@@ -42,35 +43,63 @@ def test_ingest_stream_restart_equals_batch(spark, sf001, scratch):
     assert rows(streamed, *gift_cols) == rows(batched, *gift_cols)
 
 
+def _follow(spark, df, folder):
+    return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
 def test_daily_totals_stream_restart(spark, sf001, scratch):
     chat = spark.read.parquet(f"{sf001}/chat_messages.parquet")
-    landed = os.path.join(scratch, "landed")
+    landed, seen = os.path.join(scratch, "landed"), []
     _land(chat.filter(F.col("day") < "2024-04-01"), "seq", landed, 2)
-    schema = "room_id BIGINT, event_day DATE, messages BIGINT, chatters BIGINT"
-    for _ in range(2):
-        stream = spark.readStream.schema(chat.schema).option("maxFilesPerTrigger", 1).parquet(landed)
-        totals.run_to_table(totals.daily_totals(stream), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
-    _land(chat.filter(F.col("day") >= "2024-04-01"), "seq", landed, 2)
-    stream = spark.readStream.schema(chat.schema).option("maxFilesPerTrigger", 1).parquet(landed)
-    totals.run_to_table(totals.daily_totals(stream), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
-    written = spark.read.schema(schema).parquet(f"{scratch}/out")
-    assert written.count() == written.select("room_id", "event_day").distinct().count()
-    final = totals.close_open_keys(spark, f"{scratch}/out", schema, totals.daily_totals_batch(chat),
-                                   ["room_id", "event_day"])
-    assert rows(final) == rows(totals.daily_totals_batch(chat))
+    for step in range(4):
+        if step == 2:
+            _land(chat.filter(F.col("day") >= "2024-04-01"), "seq", landed, 2)
+        if step == 3:
+            totals.end_marker(chat, "ts").coalesce(1).write.mode("append").parquet(landed)
+        totals.run_to_table(totals.daily_totals(_follow(spark, chat, landed)), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+        seen.append(rows(spark.read.parquet(f"{scratch}/out")))
+    assert 0 < len(seen[0]) == len(seen[1]) < len(seen[2]) < len(seen[3])
+    _check_totals(seen[3], chat, "1 day", ["messages", "chatters"])
+
+
+def _check_totals(got, chat, window, names):
+    """Each count lies between the one over all rows that are on time and the one over all rows."""
+    before = Window.orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    timed = chat.filter("ts IS NOT NULL").withColumn("late", F.coalesce(F.col("ts") < F.max("ts").over(before) - F.expr("INTERVAL 10 MINUTES"), F.lit(False)))
+    count = lambda df: {(r.room_id, r.at): (r.n, r.u) for r in df.groupBy("room_id", F.window("ts", window).start.alias("at")).agg(F.count("*").alias("n"), F.count_distinct("uid").alias("u")).collect()}
+    most, least = count(timed), count(timed.filter("NOT late"))
+    found = {(r[0], dt.datetime.combine(r[1], dt.time()) if not isinstance(r[1], dt.datetime) else r[1]): r[2:4] for r in got if r[2]}
+    assert len(found) == len([r for r in got if r[2]]) and set(least) <= set(found) <= set(most)
+    for key, pair in found.items():
+        assert all(a <= x <= b for a, x, b in zip(least.get(key, (0, 0)), pair, most[key])), (names, key)
 
 
 def test_room_samples_stream(spark, sf001, scratch):
-    info = spark.read.parquet(f"{sf001}/room_info.parquet").withColumn("_arrival", F.monotonically_increasing_id())
+    info = spark.read.parquet(f"{sf001}/room_info.parquet")
     landed = os.path.join(scratch, "landed")
-    _land(info, "_arrival", landed, 4)
-    src = spark.read.parquet(landed)
-    stream = spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1).parquet(landed)
-    totals.run_to_table(totals.room_samples_stream(stream), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
-    schema = "room_id BIGINT, window_start TIMESTAMP, heat BIGINT, followers BIGINT"
-    final = totals.close_open_keys(spark, f"{scratch}/out", schema, totals.room_samples_batch(src),
-                                   ["room_id", "window_start"])
-    assert rows(final) == rows(totals.room_samples_batch(src))
+    _land(info, "fetched_at", landed, 4)
+    totals.end_marker(info, "fetched_at").coalesce(1).write.mode("append").parquet(landed)
+    totals.run_to_table(totals.room_samples_stream(_follow(spark, info, landed)), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert rows(spark.read.parquet(f"{scratch}/out")) == rows(totals.room_samples_batch(info))
+
+
+def test_live_board_from_three_streams(spark, sf001, scratch):
+    read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
+    tables = {name: read(name) for name in ("chat_messages", "gift_events", "room_samples")}
+    catalog = roominfo.extract_gift_catalog(read("room_info"))
+    for n, (name, df) in enumerate(tables.items()):
+        _land(df, "seq", f"{scratch}/{name}", n + 2)  # streams at different speeds
+    for ended in (False, True):
+        if ended:
+            for name, df in tables.items():
+                totals.end_marker(df, "ts").coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        board = totals.live_board(*[_follow(spark, df, f"{scratch}/{name}") for name, df in tables.items()], catalog)
+        totals.run_to_table(board, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    got, whole = rows(spark.read.parquet(f"{scratch}/out")), {r[:2]: r for r in rows(totals.live_board(*tables.values(), catalog))}
+    assert len({r[:2] for r in got}) == len(got) > 0.9 * len(whole)
+    assert sum(r == whole[r[:2]] for r in got) > 0.9 * len(whole)
+    assert all(x <= y for r in got for x, y in zip(r[2:5], whole[r[:2]][2:5]))
+    _check_totals(got, tables["chat_messages"], "5 minutes", ["messages", "chatters"])
 
 
 def test_chat_log_round_trip_in_seq_order(spark, scratch):
