@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomlens.functions.columns import utc_date
 from roomlens.operators.gifts import TRACKED_GIFTS_SQL
 
 
@@ -72,3 +73,29 @@ SELECT c.room_id, c.uid, nickname, messages, active_days, coalesce(gifts, 0), CA
 FROM c LEFT JOIN g USING (room_id, uid)
 UNION ALL SELECT room_id, NULL, NULL, 0, 0, gifts, CAST(spend AS BIGINT) FROM g WHERE uid IS NULL
 """
+
+
+def audience_hours(chat: DataFrame) -> DataFrame:
+    """How much of each room's audience is online by weekday (1 = Monday) and hour (UTC), in any room and in this one.
+
+    ``chat`` has room_id, uid and ts. The audience of a room is everyone who ever wrote there. A person counts once for each date. Dates are
+    summed up for each person before people meet their rooms, so a person brings at most 168 rows to a room.
+    """
+    slot = ["weekday", "hour"]
+    date = utc_date("ts")
+    hour = F.pmod(F.floor(F.unix_micros("ts") / 3_600_000_000), F.lit(24)).cast("int")
+    seen = chat.filter(F.col("ts").isNotNull()).select("room_id", "uid", date.alias("date"), hour.alias("hour")).distinct()
+    seen = seen.withColumn("weekday", F.weekday("date") + 1)
+    dates = seen.groupBy("uid", *slot).agg(F.count_distinct("date").alias("dates"))
+    online = chat.select("room_id", "uid").distinct().join(dates, "uid").groupBy("room_id", *slot).agg(F.sum("dates").alias("online"))
+    here = seen.groupBy("room_id", *slot).agg(F.count(F.lit(1)).alias("in_room"))
+    return online.join(here, ["room_id", *slot], "left").select("room_id", *slot, "online", F.coalesce("in_room", F.lit(0)).cast("bigint").alias("in_room"))
+
+
+AUDIENCE_HOURS_SQL = """
+WITH seen AS (SELECT DISTINCT room_id, uid, CAST(ts AS DATE) AS d, CAST(hour(ts) AS INTEGER) AS h FROM chat_messages WHERE ts IS NOT NULL),
+fans AS (SELECT DISTINCT room_id, uid FROM chat_messages)
+SELECT f.room_id, CAST(isodow(d) AS INTEGER) AS weekday, h, count(DISTINCT (s.uid, d)),
+       count(DISTINCT (s.uid, d)) FILTER (WHERE s.room_id = f.room_id)
+FROM fans f JOIN seen s USING (uid) GROUP BY ALL
+"""

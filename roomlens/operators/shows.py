@@ -13,6 +13,7 @@ from roomlens.operators.gifts import TRACKED_GIFTS_SQL
 MAX_GAP_HOURS = 3
 MARGIN_MINUTES = 5
 MOMENT_MINUTES = 5
+SILENCE_MINUTES = 15
 
 _MINUTE = 60_000_000
 
@@ -63,6 +64,29 @@ def show_report(samples: DataFrame, chat: DataFrame, gifts: DataFrame, prices: D
                       "median_heat", count("revenue"))
 
 
+def _within(rows: DataFrame, gaps: DataFrame, name: str) -> DataFrame:
+    """Rows of a room strictly between the ends of each gap; they meet by room and hour."""
+    hours = F.explode(F.sequence(utc_hour("gap_start"), utc_hour("gap_end"), F.expr("INTERVAL 1 HOUR"))).alias("_hour")
+    spread = gaps.select("room_id", "gap_start", "gap_end", hours)
+    timed = rows.filter(F.col("ts").isNotNull()).select("room_id", "ts", utc_hour("ts").alias("_hour"))
+    inside = timed.join(spread, ["room_id", "_hour"]).filter((F.col("ts") > F.col("gap_start")) & (F.col("ts") < F.col("gap_end")))
+    return inside.groupBy("room_id", "gap_start").agg(F.count(F.lit(1)).alias(name))
+
+
+def collection_gaps(samples: DataFrame, chat: DataFrame, gifts: DataFrame, minutes: int = SILENCE_MINUTES) -> DataFrame:
+    """Stretches of a show without counters for more than ``minutes``, with the chat and gifts that still came in.
+
+    No messages and no gifts mean that the whole collection had stopped. Time between shows is no gap.
+    """
+    during = with_show(samples.filter(F.col("ts").isNotNull()).select("room_id", "ts", "seq", "followers"), shows(samples)).filter("show_no > 0")
+    order = Window.partitionBy("room_id", "show_no").orderBy("ts", "seq")
+    pairs = during.select("room_id", "show_no", F.lag("ts").over(order).alias("gap_start"), F.col("ts").alias("gap_end"),
+                          (F.col("followers") - F.lag("followers").over(order)).alias("follower_change"))
+    gaps = pairs.filter(F.unix_micros("gap_end") - F.unix_micros("gap_start") > minutes * _MINUTE)
+    out = gaps.join(_within(chat, gaps, "messages"), ["room_id", "gap_start"], "left").join(_within(gifts, gaps, "gifts"), ["room_id", "gap_start"], "left")
+    return out.select("room_id", "show_no", "gap_start", "gap_end", "follower_change", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("messages", "gifts")])
+
+
 def _moment(ts: str, minutes: int) -> Column:
     size = minutes * _MINUTE
     return F.timestamp_micros(F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(size)))
@@ -107,6 +131,19 @@ SELECT room_id, show_no, a, b, coalesce(messages, 0), coalesce(chatters, 0), gro
 FROM c FULL JOIN g USING (room_id, show_no) FULL JOIN r USING (room_id, show_no) FULL JOIN s USING (room_id, show_no)
 """
 
+COLLECTION_GAPS_SQL = """
+WITH live AS (SELECT room_id, ts, coalesce(ts - lag(ts) OVER w > INTERVAL 3 HOUR, true) AS first
+              FROM room_samples WHERE heat > 0 AND ts IS NOT NULL WINDOW w AS (PARTITION BY room_id ORDER BY ts)),
+no AS (SELECT room_id, ts, sum(first::INT) OVER (PARTITION BY room_id ORDER BY ts) AS show_no FROM live),
+s AS (SELECT room_id, CAST(show_no AS INTEGER) AS show_no, min(ts) - INTERVAL 5 MINUTE AS a, max(ts) + INTERVAL 5 MINUTE AS b FROM no GROUP BY ALL),
+p AS (SELECT m.room_id, show_no, lag(ts) OVER w AS a, ts AS b, followers - lag(followers) OVER w AS change
+      FROM room_samples m JOIN s ON m.room_id = s.room_id AND ts BETWEEN s.a AND s.b WINDOW w AS (PARTITION BY m.room_id, show_no ORDER BY ts, seq))
+SELECT room_id, show_no, a, b, change,
+       (SELECT count(*) FROM chat_messages c WHERE c.room_id = p.room_id AND c.ts > p.a AND c.ts < p.b),
+       (SELECT count(*) FROM gift_events g WHERE g.room_id = p.room_id AND g.ts > p.a AND g.ts < p.b)
+FROM p WHERE b - a > INTERVAL 15 MINUTE
+"""
+
 MOMENTS_SQL = """
 SELECT room_id, event_day, rank, moment, chatters, messages FROM (
   SELECT *, CAST(moment AS DATE) AS event_day,

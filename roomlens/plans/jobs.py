@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomlens.operators import audience, badges, clustering, community, gifts, period, room, shows, text
-from roomlens.plans import legacy, reports
+from roomlens.plans import legacy, register, reports
 from roomlens.session import ensure_checkpoint_dir, new_run_dir
 from roomlens.sources import feed, logs, roominfo, writers
 from roomlens.sources import tables as t
@@ -607,3 +607,25 @@ def highlight_moments(spark: SparkSession, root: str) -> DataFrame:
 def watermark_delay(spark: SparkSession, root: str) -> DataFrame:
     """The watermark that keeps a wanted share of chat, from how late chat has arrived."""
     return delay.watermark_delay(t.chat(spark, root).select("seq", "ts"))
+
+
+def audience_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The weekdays and hours at which each room's audience is online."""
+    return community.audience_hours(t.chat(spark, root).select("room_id", "uid", "ts"))
+
+
+def collection_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of shows for which counters are missing."""
+    return shows.collection_gaps(t.room_samples(spark, root), t.chat(spark, root), t.gift_events(spark, root))
+
+
+def audit_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded broadcast summaries checked against the logs of their days."""
+    return legacy.audit_summaries(t.log_lines(spark, root), t.gift_prices(spark, root))
+
+
+def chatter_register(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Bring the register of nicknames at ``place`` up to date with all landed chat, and return it."""
+    place = place or new_run_dir(spark, "register")
+    register.update(t.chat(spark, root), place)
+    return register.read(spark, place)

@@ -83,6 +83,32 @@ def read_reports(spark: SparkSession, place: str) -> DataFrame:
     return store.read(spark, f"{place.rstrip('/')}/reports", reports.REPORT_SCHEMA, DAY_KEYS)
 
 
+AUDITED = ("messages", "follower_growth", "revenue", "chatters", "median_heat")
+
+
+def audit_summaries(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each recorded broadcast summary beside the same measures taken from the logs of its day, one row per measure.
+
+    A label names no year: the room's latest day that fits counts. ``logged`` and ``agrees`` are null where the logs are missing.
+    """
+    keys = list(DAY_KEYS)
+    chat = logs.legacy_chat(lines).filter(F.col("day").isNotNull())
+    samples = logs.read_room_log(lines).groupBy(*keys).agg(
+        (F.max_by("followers", "seq") - F.min_by("followers", "seq")).alias("follower_growth"), F.bround(F.median("heat"), 0).alias("median_heat"))
+    revenue = logs.read_gift_log(lines).join(prices.select("gift_name", "price"), "gift_name", "left").groupBy(*keys).agg(
+        F.sum(F.coalesce("price", F.lit(0))).alias("revenue"))
+    volume = chat.groupBy(*keys).agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("uid").alias("chatters"))
+    days = _room_days(lines).withColumn("label", F.date_format("day", "MM_dd")).groupBy("room_id", "label").agg(F.max("day").alias("day"))
+    logged = days
+    for part in (volume, samples, revenue):
+        logged = logged.join(part, keys, "left")
+    logged = logged.select("room_id", "label", "day", F.struct(*[F.col(c).cast("double").alias(c) for c in AUDITED]).alias("logged"))
+    recorded = logs.read_broadcast_summaries(lines).join(logged, ["room_id", "label"], "left")
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("recorded"), F.col(f"logged.{c}").alias("logged")) for c in AUDITED])).alias("m")
+    return recorded.select("file_name", "line_no", "room_id", "label", "day", each).select(
+        "file_name", "line_no", "m.measure", "room_id", "label", "day", "m.recorded", "m.logged", (F.col("m.recorded") == F.col("m.logged")).alias("agrees"))
+
+
 def save_fit(fit: DataFrame, path: str, group: Sequence[str]) -> None:
     """Save a k-means fit (centres and assignments), partitioned by its group columns."""
     fit.write.mode("overwrite").partitionBy(*group).parquet(path)
