@@ -52,7 +52,9 @@ def _write(outs: dict[str, DataFrame], out_root: str, batch: int | None) -> dict
         path = f"{out_root.rstrip('/')}/{name}" + ("" if batch is None else f"/batch={batch:012d}")
         writer = df.write.mode("overwrite")
         if name in ("chat", "gifts"):
-            writer = writer.partitionBy("room_id", "day")
+            # Dealt by room and day, else every task would write a file for each of them.
+            parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            writer = df.repartition(parts, "room_id", "day").write.mode("overwrite").partitionBy("room_id", "day")
         writer.parquet(path)
         paths[name] = f"{out_root.rstrip('/')}/{name}"
     return paths
@@ -75,12 +77,12 @@ def start_ingest_stream(spark: SparkSession, landed_dir: str, catalog: DataFrame
             prev = f"{carry_root}/batch={batch_id - 1:012d}"
             chunks = bspark.read.schema(CHUNK_SCHEMA).parquet(prev).unionByName(fresh)
         chunks = chunks.cache()
-        records = feed.feed_records(chunks)
-        new_ids = fresh.select("chunk_id")
-        # Parsed once per batch and reused by the three outputs; a batch is a
+        # Parsed once per batch and reused by all outputs; a batch is a
         # bounded slice of the feed, so caching it is safe.
+        records = feed.feed_records(chunks).cache()
+        new_ids = fresh.select("chunk_id")
         done = records.filter(F.col("complete")).join(new_ids.withColumnRenamed("chunk_id", "term_chunk"),
-                                                      "term_chunk", "left_semi").cache()
+                                                      "term_chunk", "left_semi")
         outs = landed_outputs(done, catalog)
         _write(outs, out_root, batch_id)
         # Later chunks may still complete these; the last batch's are the feed's.
@@ -88,7 +90,7 @@ def start_ingest_stream(spark: SparkSession, landed_dir: str, catalog: DataFrame
         marker = bspark.range(1).select(*(F.lit(None).cast(t).alias(c) for c, t in still_open.dtypes))  # tells that this batch ran
         still_open.unionByName(marker).write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{OPEN_REJECTS}/batch={batch_id:012d}")
         feed.open_tail_chunks(chunks).write.mode("overwrite").parquet(f"{carry_root}/batch={batch_id:012d}")
-        done.unpersist()
+        records.unpersist()
         chunks.unpersist()
 
     reader = (spark.readStream.schema(CHUNK_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)

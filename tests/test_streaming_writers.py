@@ -157,3 +157,20 @@ def test_room_and_gift_logs_follow_seq_order(spark, scratch):
     gifts = spark.createDataFrame([(5, d, 2, "a->b", "Plane"), (5, d, 1, "c", "Card")],
                                   "room_id bigint, day date, seq bigint, nickname string, gift_name string")
     assert rows(writers.gift_log_lines(gifts), "seq", "line") == [(1, "c->Card"), (2, "a->b->Plane")]
+
+
+def test_ingest_writes_one_file_for_each_room_and_day(spark, scratch):
+    # Chat records made up for the test, one in each chunk.
+    at = lambda k: dt.datetime(2024, 3, 1 + k % 2, 12)
+    chunks = spark.createDataFrame([(k, k % 3, at(k), bytearray(f"type@=chatmsg/uid@={k}/nn@=ann/txt@=hi/level@=3/bnn@=/bl@=0/\0".encode())) for k in range(60)], ingest.CHUNK_SCHEMA)
+    catalog = spark.createDataFrame([], "room_id bigint, pos int, gift_id string, gift_name string, price bigint")
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        ingest.ingest_batch(chunks, catalog, scratch)
+    finally:
+        spark.conf.set(merged, before)
+    files = [[f for f in names if f.endswith(".parquet")] for _, _, names in os.walk(f"{scratch}/chat")]
+    assert sorted(len(f) for f in files if f) == [1] * 6
+    assert ingest.read_landed_chat(spark, scratch).count() == 60
