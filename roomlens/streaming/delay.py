@@ -12,15 +12,38 @@ BLOCK = 1 << 18  # arrival numbers that one window partition spans
 _MINUTE = 60_000_000
 
 
+def block_levels(tops: DataFrame, block: int = BLOCK) -> list[DataFrame]:
+    """``tops`` (block, top) and the same for ever larger blocks, each of which holds ``block`` of the level below.
+
+    However far arrival numbers are spread, the last level has no more than 2 * ``block`` rows.
+    """
+    levels, spread = [tops], (1 << 64) // block
+    while spread > 2 * block:
+        levels.append(levels[-1].groupBy(F.expr(f"block div {block}").alias("block")).agg(F.max("top").alias("top")))
+        spread //= block
+    return levels
+
+
+def _carried(tops: DataFrame, block: int) -> DataFrame:
+    """For each block the newest time in all blocks before it."""
+    *lower, last = block_levels(tops, block)
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select("block", F.max("top").over(before).alias("carried"))
+    for level in reversed(lower):
+        inside = Window.partitionBy("above").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        level = level.withColumn("above", F.expr(f"block div {block}")).withColumn("inside", F.max("top").over(inside))
+        carried = level.join(carried.withColumnRenamed("block", "above"), "above").select("block", F.greatest("inside", "carried").alias("carried"))
+    return carried
+
+
 def watermark_delay(rows: DataFrame, kept_permille: Sequence[int] = KEPT_PERMILLE, block: int = BLOCK) -> DataFrame:
     """The delay in whole minutes that keeps a share of the rows, and the rows that are later still.
 
     ``rows`` arrive in the order of ``seq``. A row's lag is the newest ``ts`` that arrived before it, less its own. The newest
-    time so far is found within blocks of arrival numbers, and carried over from the blocks before.
+    time so far is found within blocks of arrival numbers, and carried over from the blocks before, which are taken in larger blocks in turn.
     """
-    timed = rows.filter(F.col("ts").isNotNull()).select("seq", F.unix_micros("ts").alias("at")).withColumn("block", F.floor(F.col("seq") / block))
-    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row for each block
-    carried = timed.groupBy("block").agg(F.max("at").alias("top")).select("block", F.max("top").over(before).alias("carried"))
+    timed = rows.filter(F.col("ts").isNotNull()).select("seq", F.unix_micros("ts").alias("at")).withColumn("block", F.expr(f"seq div {block}"))
+    carried = _carried(timed.groupBy("block").agg(F.max("at").alias("top")), block)
     earlier = Window.partitionBy("block").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
     newest = F.greatest(F.max("at").over(earlier), F.col("carried"))
     lag = F.greatest(F.coalesce(newest - F.col("at"), F.lit(0)), F.lit(0))
