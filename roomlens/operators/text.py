@@ -141,26 +141,16 @@ def word_cooccurrence(segmented: DataFrame, span: int = 5, tags: Sequence[str] =
                       keys: Sequence[str] = DAY_KEYS) -> DataFrame:
     """Undirected edge weights between allowed words at most ``span - 1`` tokens apart.
 
-    Pairs are generated inside each message's token array with higher-order
-    functions; the only shuffle is the final map-side-combined sum.
+    Each allowed token looks up those that follow it in the message, in
+    generated code; the only shuffle is the final map-side-combined sum.
     """
-    toks = F.col("tokens")
-    size = F.size(toks)
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(0), size - 2),
-        lambda i: F.transform(
-            F.sequence(i + 1, F.least(i + span - 1, size - 1)),
-            lambda j: F.struct(toks[i].alias("a"), toks[j].alias("b")))))
-    allowed = tags
-
-    def ok(t):
-        return t["tag"].isin(*allowed) & (F.length(t["word"]) >= 2)
-
-    valid = F.filter(pairs, lambda p: ok(p["a"]) & ok(p["b"]) & (p["a"]["word"] != p["b"]["word"]))
-    edges = segmented.filter(size >= 2).select(*keys, F.explode(valid).alias("p")).select(
-        *keys,
-        F.least(F.col("p.a.word"), F.col("p.b.word")).alias("src"),
-        F.greatest(F.col("p.a.word"), F.col("p.b.word")).alias("dst"))
+    def ok(t: Column) -> Column:
+        return t["tag"].isin(*tags) & (F.length(t["word"]) >= 2)
+
+    first = segmented.select(*keys, "tokens", F.posexplode("tokens").alias("i", "a")).filter(ok(F.col("a")))
+    following = F.array(*[F.get("tokens", F.col("i") + k) for k in range(1, span)])
+    pairs = first.select(*keys, F.col("a.word").alias("a"), F.explode(following).alias("b")).filter(ok(F.col("b")) & (F.col("a") != F.col("b.word")))
+    edges = pairs.select(*keys, F.least("a", "b.word").alias("src"), F.greatest("a", "b.word").alias("dst"))
     return edges.groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("weight"))
 
 

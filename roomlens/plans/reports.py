@@ -100,7 +100,8 @@ def daily_report(chat: DataFrame, tracked: DataFrame, samples: DataFrame, lexico
 
 def write_daily_report(report: DataFrame, place: str) -> None:
     """Keep the report at ``place`` by room and day; a rerun replaces its own days as a whole and leaves the others alone."""
-    store.replace(report, place, DAY_KEYS)
+    parts = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # by number, else one task writes the files of all days
+    store.replace(report.repartition(parts, *DAY_KEYS), place, DAY_KEYS)
 
 
 def read_daily_report(spark, place: str) -> DataFrame:
