@@ -1,9 +1,11 @@
 """Reports agree with the queries they are assembled from."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from roomlens.plans import jobs, reports
-from roomlens.sources import tables as t
+from roomlens.sources import tables as t, writers
 
 from collected import rows
 
@@ -56,3 +58,9 @@ def test_broadcast_summary_matches_parts(spark, sf001):
     for r in jobs.chatter_count(spark, sf001).collect():
         assert s[(r["room_id"], r["day"])]["chatters"] == float(r["chatters"])
     assert all(v["label"] == v["day"].strftime("%m_%d") for v in s.values())
+
+
+def test_report_lines_are_written_by_many_tasks(spark):
+    days = [(room, dt.date(2024, 3, 1), "messages", "1") for room in range(40)]
+    dealt = writers.one_file_each(spark.createDataFrame(days, "room_id bigint, day date, measure string, value string"))
+    assert dealt.select(F.spark_partition_id()).distinct().count() > 1
