@@ -49,9 +49,11 @@ def log_report(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     Gift logs are already tracked and named. A room-day gets a row when it
     has any chat, gift or room file.
     """
-    chat = logs.legacy_chat(lines).filter(F.col("day").isNotNull()).withColumn("seq", F.col("line_no"))
-    gifts = logs.read_gift_log(lines).withColumn("seq", F.col("line_no"))
-    return reports.daily_report(chat, gifts, logs.read_room_log(lines), lexicon, gift_events=_room_days(lines))
+    # Every measure reads these rows, so each line is parsed once and kept.
+    ensure_checkpoint_dir(lines.sparkSession)
+    chat = logs.legacy_chat(lines).filter(F.col("day").isNotNull()).withColumn("seq", F.col("line_no")).checkpoint()
+    gifts = logs.read_gift_log(lines).withColumn("seq", F.col("line_no")).checkpoint()
+    return reports.daily_report(chat, gifts, logs.read_room_log(lines).checkpoint(), lexicon, gift_events=_room_days(lines))
 
 
 def legacy_daily_report(lines: DataFrame, lexicon: DataFrame, out_root: str) -> DataFrame:
@@ -67,8 +69,8 @@ def report_log_folder(folder: str, place: str, lexicon: DataFrame, rooms: Iterab
     what its room-days had there and leaves the others alone. Where it has no file to read, it changes nothing.
     """
     spark, place = lexicon.sparkSession, place.rstrip("/")
-    lines = logs.read_log_folder(spark, folder, rooms, day_from, day_to)
     ensure_checkpoint_dir(spark)
+    lines = logs.read_log_folder(spark, folder, rooms, day_from, day_to)
     report = log_report(lines, lexicon).checkpoint()
     covered = report.select("room_id", "day")
     rejects = logs.rejected_log_lines(lines).withColumn("file_name", F.col("ref"))

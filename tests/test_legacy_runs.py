@@ -82,3 +82,18 @@ def test_command_line_lists_jobs_and_writes(spark, sf001, scratch):
     out = os.path.join(scratch, "top")
     main(["top_chatters", sf001, "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_log_report_parses_each_line_once(spark):
+    # Chat lines made up for the test.
+    items = [(f"{room}_01_03_2024.txt", n, f"{n}->ann->3->hi->owl->2") for room in (7, 8) for n in range(1, 21)]
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(line):
+        seen.add(1)
+        return line
+
+    lines = spark.createDataFrame(items, "file_name string, line_no bigint, line string").withColumn("line", F.udf(note, "string")("line"))
+    report = legacy.log_report(lines, spark.createDataFrame([("hi", "n")], "word string, tag string"))
+    assert rows(report, "room_id", "messages", "chatters") == [(7, 20, 20), (8, 20, 20)]
+    assert seen.value <= 2 * len(items)
