@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomlens.functions.columns import utc_date
+from roomlens.functions.sizing import broadcast_if_small
+from roomlens.session import ensure_checkpoint_dir
 from roomlens.sources.roominfo import parse_responses, tracked_catalog, valid_samples
 
 WATERMARK = "10 minutes"
@@ -88,7 +90,9 @@ def live_board(chat: DataFrame, gifts: DataFrame, samples: DataFrame, catalog: D
     """
     none, zero, one = F.lit(None), F.lit(0), F.lit(1)
     timed = [s.filter(F.col("ts").isNotNull()).withWatermark("ts", watermark) for s in (chat, gifts, samples)]
-    tracked = tracked_catalog(catalog).select("room_id", "gift_id", F.lit(1).alias("tracked"))
+    # Every micro-batch reads the tracked gifts: materialise them once.
+    ensure_checkpoint_dir(catalog.sparkSession)
+    tracked = broadcast_if_small(tracked_catalog(catalog).select("room_id", "gift_id", F.lit(1).alias("tracked")).checkpoint())
     # A left join: an inner one would drop rows before the watermark sees them.
     given = timed[1].join(tracked, ["room_id", "gift_id"], "left")
     rows = (_board_rows(timed[0], F.col("uid"), one, zero, none)

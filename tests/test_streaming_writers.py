@@ -102,6 +102,12 @@ def test_live_board_from_three_streams(spark, sf001, scratch):
     _check_totals(got, tables["chat_messages"], "5 minutes", ["messages", "chatters"])
 
 
+def test_live_board_reads_the_catalog_once(spark, sf001):
+    read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
+    board = totals.live_board(read("chat_messages"), read("gift_events"), read("room_samples"), roominfo.extract_gift_catalog(read("room_info")))
+    assert sorted(os.path.basename(f) for f in board.inputFiles()) == ["chat_messages.parquet", "gift_events.parquet", "room_samples.parquet"]
+
+
 def test_chat_log_round_trip_in_seq_order(spark, scratch):
     d = dt.date(2024, 3, 1)
     chat = spark.createDataFrame([(1, d, s, 7, "ann", 3, f"t{s}->x", "owl" if s % 2 else None, s % 3)
